@@ -148,6 +148,9 @@ def reps_not_sharing(spark: SparkSession, qualification: DataFrame, report: Data
         """, q=qualification, r=report.select("rep_id"))
 
 
+# DuckDB statements of these operators, over the inputs registered under their
+# names.  Spark upper-cases with full Unicode case mapping (sharp s becomes
+# 'SS'); DuckDB keeps one letter, so the statements spell that mapping out.
 _ELIGIBLE_FILTER_SQL = """
     r.job_code IS NOT NULL AND r.role = 'SC' AND substr(r.unit_name, 1, 1) IN ('B', 'F')
 """
@@ -172,7 +175,7 @@ FROM g
 """
 
 DROP_PLACEHOLDER_REPS_SQL = """
-SELECT * FROM rep_dashboard WHERE upper(rep_name) NOT IN ('SERVICE ACCOUNT', '')
+SELECT * FROM rep_dashboard WHERE upper(replace(rep_name, 'ß', 'SS')) NOT IN ('SERVICE ACCOUNT', '')
 """
 
 ATTRIBUTE_REPS_SQL = WINDOW_CTES_SQL + f""", ws AS (
@@ -183,10 +186,10 @@ ATTRIBUTE_REPS_SQL = WINDOW_CTES_SQL + f""", ws AS (
 ), a AS (SELECT DISTINCT account_id, rep_id, rep_name FROM account_rep
 ), t AS (SELECT DISTINCT account_id, rep_id, territory_name FROM territory_map)
 SELECT s.unit_name, s.unit_id, s.region_id, s.account_id, s.cluster_id, s.cluster_key, s.account_type,
-       upper(s.customer_name) AS customer_name,
-       upper(coalesce(e.rep_name, a.rep_name, s.rep_name, t.territory_name)) AS rep_name,
-       upper(s.manager) AS manager, s.week_id, s.cases, s.pieces, s.loaded_at,
-       upper(coalesce(e.rep_id, a.rep_id, t.rep_id)) AS rep_id, s.period
+       upper(replace(s.customer_name, 'ß', 'SS')) AS customer_name,
+       upper(replace(coalesce(e.rep_name, a.rep_name, s.rep_name, t.territory_name), 'ß', 'SS')) AS rep_name,
+       upper(replace(s.manager, 'ß', 'SS')) AS manager, s.week_id, s.cases, s.pieces, s.loaded_at,
+       upper(replace(coalesce(e.rep_id, a.rep_id, t.rep_id), 'ß', 'SS')) AS rep_id, s.period
 FROM ws s
 LEFT JOIN e ON s.account_id = e.account_id AND s.week_id = e.week_id
 LEFT JOIN a ON s.account_id = a.account_id AND s.unit_id IN (2, 3)
@@ -196,5 +199,5 @@ LEFT JOIN t ON s.account_id = t.account_id AND s.unit_id IN (2, 3)
 LOOKUP_CURRENT_EMPLOYEE_SQL = """
 WITH ids AS (SELECT DISTINCT rep_id FROM rep_dashboard WHERE rep_id IS NOT NULL),
 emp AS (SELECT rep_id, employee_number FROM employee_version WHERE current_flag = 'Y' AND rep_id <> '')
-SELECT upper(ids.rep_id) AS rep_id, emp.employee_number FROM ids LEFT JOIN emp ON ids.rep_id = emp.rep_id
+SELECT upper(replace(ids.rep_id, 'ß', 'SS')) AS rep_id, emp.employee_number FROM ids LEFT JOIN emp ON ids.rep_id = emp.rep_id
 """

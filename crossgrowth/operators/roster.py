@@ -94,8 +94,11 @@ def roster_rollup(detail: DataFrame, sep: str = C.LIST_SEPARATOR) -> DataFrame:
                  ordered_distinct_list("source", "account_id", sep).alias("sources")))
 
 
+# DuckDB statements of these operators, over the inputs registered under their
+# names.  Spark upper-cases with full Unicode case mapping (sharp s becomes
+# 'SS'); DuckDB keeps one letter, so the statements spell that mapping out.
 CLEAN_CUSTOMER_NAMES_SQL = """
-SELECT *, upper(substr(ship_to_name, length(customer_code) + 4)) AS customer_name FROM rep_dashboard
+SELECT *, upper(replace(substr(ship_to_name, length(customer_code) + 4), 'ß', 'SS')) AS customer_name FROM rep_dashboard
 """
 
 RECODE_UNITS_SQL = """
@@ -117,8 +120,8 @@ _ENRICHED_CTE_SQL = WINDOW_CTES_SQL + """, enriched AS (
       AND r.account_type IN ('TRS', 'TRP', 'LCC', 'BID', 'OTH')
 ), detail AS (
     SELECT unit_name, CASE WHEN substr(unit_name, 1, 1) = 'F' THEN 2 ELSE 3 END AS unit_id, region_id,
-           account_id, cluster_id, cluster_key, account_type, upper(cname) AS customer_name, manager,
-           upper(rep_name) AS rep_name, upper(rep_id) AS rep_id, fiscal_year, source,
+           account_id, cluster_id, cluster_key, account_type, upper(replace(cname, 'ß', 'SS')) AS customer_name, manager,
+           upper(replace(rep_name, 'ß', 'SS')) AS rep_name, upper(replace(rep_id, 'ß', 'SS')) AS rep_id, fiscal_year, source,
            CAST(SUM(quantity) AS DECIMAL(28,2)) AS quantity
     FROM (SELECT *, substr(ship_to_name, length(customer_code) + 4) AS cname FROM enriched) e
     GROUP BY unit_name, region_id, account_id, cluster_id, cluster_key, account_type, cname, manager,
