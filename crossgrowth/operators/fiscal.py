@@ -191,12 +191,15 @@ def resolve_window(days: DataFrame, weeks: DataFrame, as_of: dt.date,
 
     ``start`` 0 means week 1 and ``end`` 0 means the as-of day's week; a start
     after the end selects no week.  Only a bounded parameter reaches the
-    driver: at most two fiscal years of week ids.
+    driver: the as-of day and its three partner days, then at most two fiscal
+    years of week ids.
     """
-    ctx = fiscal_context(days, as_of).select("fiscal_year", "week").limit(1).collect()
-    if not ctx:
+    partners = [as_of, as_of - dt.timedelta(days=7), as_of + dt.timedelta(days=7), _years_back(as_of, 2)]
+    found = {r["day"]: r for r in days.filter(F.col("day").isin(partners))
+             .select("day", "fiscal_year", "week").collect()}
+    if not all(d in found for d in partners):
         return ComparisonWindow(as_of, None, None, start, end, (), ())
-    year, week = ctx[0]["fiscal_year"], ctx[0]["week"]
+    year, week = found[as_of]["fiscal_year"], found[as_of]["week"]
     lo = 1 if start == 0 else start
     hi = week if end == 0 else end
     rows = (weeks.filter(F.col("fiscal_year").isin(year, year - 1) & F.col("week").between(lo, hi))
@@ -206,6 +209,14 @@ def resolve_window(days: DataFrame, weeks: DataFrame, as_of: dt.date,
     return ComparisonWindow(as_of, year, week, lo, hi, ty, ly)
 
 
+def _years_back(day: dt.date, n: int) -> dt.date:
+    """The same date ``n`` calendar years earlier; 29 February maps to the 28th."""
+    try:
+        return day.replace(year=day.year - n)
+    except ValueError:
+        return day.replace(year=day.year - n, day=28)
+
+
 def report_week_window(weeks: DataFrame, window: ComparisonWindow) -> DataFrame:
     """The window's fiscal weeks with their period."""
     wk = F.col("week_id")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from crossgrowth import config as C
 from crossgrowth.functions.columns import sum_if
-from crossgrowth.functions.joins import broadcast_if_small
 from crossgrowth.operators.fiscal import LY, TY, WINDOW_CTES_SQL, ComparisonWindow, yoy_week_window
 
 
@@ -86,8 +85,8 @@ def attribute_reps(sales: DataFrame, eligible: DataFrame, assignment: DataFrame,
     reported = F.col("unit_id").isin(list(units))
     j = (sales
          .join(e, (F.col("account_id") == F.col("e_account")) & (F.col("week_id") == F.col("e_week")), "left")
-         .join(broadcast_if_small(a), (F.col("account_id") == F.col("a_account")) & reported, "left")
-         .join(broadcast_if_small(t), (F.col("account_id") == F.col("t_account")) & reported, "left"))
+         .join(a, (F.col("account_id") == F.col("a_account")) & reported, "left")
+         .join(t, (F.col("account_id") == F.col("t_account")) & reported, "left"))
     rep_id = F.upper(F.coalesce("e_rep_id", "a_rep_id", "t_rep_id"))
     rep_name = F.upper(F.coalesce("e_rep_name", "a_rep_name", "rep_name", "t_name"))
     out = j.withColumns({
@@ -114,8 +113,8 @@ def lookup_current_employee(rep_sales: DataFrame, employee: DataFrame) -> DataFr
     row with a NULL number.
     """
     ids = rep_sales.select("rep_id").where(F.col("rep_id").isNotNull()).distinct()
-    emp = broadcast_if_small(current_employees(employee).select(
-        F.col("rep_id").alias("_emp_id"), "employee_number"))
+    emp = current_employees(employee).select(
+        F.col("rep_id").alias("_emp_id"), "employee_number")
     return (ids.join(emp, F.col("rep_id") == F.col("_emp_id"), "left")
             .select(F.upper("rep_id").alias("rep_id"), "employee_number"))
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from crossgrowth import config as C
 from crossgrowth.functions.columns import ordered_distinct_list, stripped_customer_name, unit_id_from_name, unit_label
-from crossgrowth.functions.joins import broadcast_if_small
 from crossgrowth.operators.fiscal import WINDOW_CTES_SQL
 
 
@@ -42,11 +41,10 @@ def enrich_rep_sales(window_rows: DataFrame, job_class: DataFrame, account_clust
     """
     rows = window_rows.filter(F.col("unit_name").isin(list(unit_names))
                               & F.col("account_type").isin(list(account_types)))
-    jobs = broadcast_if_small(job_class.filter(F.col("role") == F.lit(role))
-                              .select(F.col("job_code").alias("_job_code")))
-    clusters = broadcast_if_small(account_cluster.select(
-        F.col("account_id").alias("_account"), "cluster_key", "cluster_id"))
-    sites = broadcast_if_small(site.select(F.col("site_id").alias("_site"), "region_id"))
+    jobs = job_class.filter(F.col("role") == F.lit(role)).select(F.col("job_code").alias("_job_code"))
+    clusters = account_cluster.select(
+        F.col("account_id").alias("_account"), "cluster_key", "cluster_id")
+    sites = site.select(F.col("site_id").alias("_site"), "region_id")
     j = (rows.join(jobs, F.col("lookup_job_code") == F.col("_job_code"))
          .join(clusters, F.col("account_id") == F.col("_account"))
          .join(sites, F.col("site_id") == F.col("_site")))

@@ -36,7 +36,6 @@ from crossgrowth.functions.columns import (
     sum_if,
     unit_label,
 )
-from crossgrowth.functions.joins import broadcast_if_small
 from crossgrowth.operators import clusters as CL
 from crossgrowth.operators import fiscal as FI
 from crossgrowth.operators import reps as RP
@@ -62,11 +61,12 @@ def attach_region(df: DataFrame, site: DataFrame) -> DataFrame:
     The distinct (region, name, market) triples of sites whose unit is neither
     NULL nor 1 are left-joined on ``region_id``; a region with two triples
     doubles its rows.  The triples are bounded by the site table, a fixed
-    dimension, and are broadcast behind a size check.
+    dimension; the planner broadcasts them when its size estimate is under
+    the broadcast threshold and shuffles both sides otherwise.
     """
     triples = (site.filter(F.col("unit_id").isNotNull() & (F.col("unit_id") != F.lit(C.TOTALS_ONLY_UNIT)))
                .select(F.col("region_id").alias("_region"), "market", "region_name").distinct())
-    return (df.join(broadcast_if_small(triples), F.col("region_id") == F.col("_region"), "left")
+    return (df.join(triples, F.col("region_id") == F.col("_region"), "left")
             .drop("_region"))
 
 
@@ -156,8 +156,8 @@ def add_employee_numbers(reconciled: DataFrame, employee: DataFrame) -> DataFram
     lookup by the rollup's id gives the same numbers.  The roster-only rows of
     an outer reconciliation are looked up by the roster's id.
     """
-    emp = broadcast_if_small(RP.current_employees(employee).select(
-        F.col("rep_id").alias("_emp_id"), F.col("employee_number"), F.col("employee_name")))
+    emp = RP.current_employees(employee).select(
+        F.col("rep_id").alias("_emp_id"), F.col("employee_number"), F.col("employee_name"))
     key = F.coalesce(F.col("rollup_rep_id"), F.col("roster_rep_id"))
     j = reconciled.join(emp, key == F.col("_emp_id"), "left")
     return j.withColumn("rep_name", F.upper(F.coalesce("name_before_lookup", "employee_name"))) \

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossgrowth import config as C
-from crossgrowth.functions.joins import broadcast_if_small
 from crossgrowth.sources.schemas import CALENDAR_KEYS, REFERENCE_TABLES, SCHEMAS
 from crossgrowth.sources.tables import conform, read_input, table_path
 from crossgrowth.session import warehouse_folder
@@ -63,7 +62,7 @@ def load_feed(spark: SparkSession, feed: DataFrame, name: str, fiscal_week: Data
     """Validate and write one feed (``cluster_week_sale`` or ``rep_dashboard``)."""
     schema = SCHEMAS[name]
     rows = conform(feed, schema, name)
-    weeks = broadcast_if_small(fiscal_week.select(F.col("week_id").alias("_cal_week")).distinct())
+    weeks = fiscal_week.select(F.col("week_id").alias("_cal_week")).distinct()
     tagged = (rows.join(weeks, F.col("week_id") == F.col("_cal_week"), "left")
               .withColumn("reject_reason", _reject_reason(rows, weeks, name == "cluster_week_sale"))
               .drop("_cal_week"))
