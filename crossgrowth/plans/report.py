@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossgrowth import config as C
@@ -94,20 +94,26 @@ def rep_cluster_rollup(attributed: DataFrame, totals: DataFrame, sep: str = C.LI
                list_entries(F.upper("customer_name"), "account_id").alias("_customers"),
                sum_if(F.col("period") == F.lit(FI.TY), F.col("volume")).alias("rep_ty"),
                sum_if(F.col("period") == F.lit(FI.LY), F.col("volume")).alias("rep_ly")))
-    ids = totals.select(F.col("cluster_key").alias("_key"), F.col("cluster_id").alias("_tid"))
-    fanned = (g1.join(ids, F.col("cluster_key") == F.col("_key"))
+    # Totals rows of non-NULL keys with each measure's maximum under the key.
+    # The window runs on aggregates (one row per cluster id of a key), and the
+    # NULL key, which could gather many ids, is excluded: its sales never
+    # reach the report.
+    by_key = Window.partitionBy("cluster_key")
+    spread = (totals.filter(F.col("cluster_key").isNotNull())
+              .select("cluster_key", "cluster_id", *[F.max(m).over(by_key).alias(m) for m in CL.MEASURES])
+              .withColumnsRenamed({"cluster_key": "_key", "cluster_id": "_tid"}))
+    fanned = (g1.join(spread, F.col("cluster_key") == F.col("_key"))
               .withColumn("cluster_id", F.coalesce(F.col("cluster_id"), F.col("_tid"))))
-    g2 = (fanned.groupBy(*ROLLUP_KEYS)
-          .agg(F.max("region_id").alias("region_id"),
-               F.max("rep_name").alias("rep_name"),
-               F.max("manager").alias("manager"),
-               render_list(merge_list_entries("_accounts"), sep).alias("account_ids"),
-               render_list(merge_list_entries("_types"), sep).alias("account_types"),
-               render_list(merge_list_entries("_customers"), sep).alias("customer_names"),
-               F.sum("rep_ty").alias("rep_ty"),
-               F.sum("rep_ly").alias("rep_ly")))
-    maxima = CL.key_maxima(totals).withColumnRenamed("cluster_key", "_key")
-    return g2.join(maxima, F.col("cluster_key") == F.col("_key")).drop("_key")
+    return (fanned.groupBy(*ROLLUP_KEYS)
+            .agg(F.max("region_id").alias("region_id"),
+                 F.max("rep_name").alias("rep_name"),
+                 F.max("manager").alias("manager"),
+                 render_list(merge_list_entries("_accounts"), sep).alias("account_ids"),
+                 render_list(merge_list_entries("_types"), sep).alias("account_types"),
+                 render_list(merge_list_entries("_customers"), sep).alias("customer_names"),
+                 F.sum("rep_ty").alias("rep_ty"),
+                 F.sum("rep_ly").alias("rep_ly"),
+                 *[F.max(m).alias(m) for m in CL.MEASURES]))
 
 
 def reconcile_sources(rollup: DataFrame, roster: DataFrame, how: str = "left") -> DataFrame:
