@@ -30,9 +30,11 @@ def count_copies(df: DataFrame) -> DataFrame:
 def input_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count, NULL count and exact distinct non-NULL count of every input column.
 
-    One aggregation per table computes all its columns at once; the one-row
-    result is unpivoted with ``stack``.  Distinct counts compare text as
-    stored.
+    One aggregation per table computes all its columns in a single scan;
+    Spark plans the distinct counts with an expand step whose (column, value)
+    pairs are combined on the map side, so the shuffle carries each task's
+    distinct values only.  The one-row result is unpivoted with ``stack``.
+    Distinct counts compare text as stored.
     """
     parts = []
     for name, df in tables.items():
@@ -160,3 +162,18 @@ WITH b AS (SELECT DISTINCT 'assignment' AS source, account_id, rep_id FROM accou
 SELECT source, account_id, count(*) AS reps, string_agg(rep_id, ' / ' ORDER BY rep_id) AS rep_ids
 FROM b GROUP BY source, account_id HAVING count(*) >= 2
 """
+
+
+def _profile_sql() -> str:
+    from crossgrowth.sources.schemas import SCHEMAS
+    parts = []
+    for table, schema in SCHEMAS.items():
+        for f in schema.fields:
+            parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS rows, "
+                         f"count(*) - count({f.name}) AS nulls, count(DISTINCT {f.name}) AS distinct_values "
+                         f"FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# One branch per declared column of the ten inputs.
+INPUT_PROFILE_SQL = _profile_sql()

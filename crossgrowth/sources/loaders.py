@@ -144,3 +144,7 @@ SELECT r.* FROM rep_dashboard r
 WHERE r.account_id IS NOT NULL AND r.week_id IS NOT NULL
   AND r.week_id IN (SELECT week_id FROM fiscal_week)
 """
+
+# One count per reference table.
+LOAD_REFERENCE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM {name}" for name in REFERENCE_TABLES)
