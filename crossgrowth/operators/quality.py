@@ -111,11 +111,25 @@ def territory_multi_rep(assignment: DataFrame, territory: DataFrame, sep: str =
             .filter(F.col("reps") >= 2))
 
 
-def warn_on_calendar_flags(profile: DataFrame) -> None:
+def calendar_duplicates(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Number of key values appearing more than once (or NULL) in each calendar."""
+    out = {}
+    for table, key in CALENDAR_KEYS.items():
+        if table in tables:
+            dup = (tables[table].groupBy(key).count()
+                   .filter((F.col("count") > 1) | F.col(key).isNull()).count())
+            out[table] = dup
+    return out
+
+
+def warn_on_calendar_duplicates(tables: dict[str, DataFrame]) -> dict[str, int]:
     """Log a warning for every calendar that is not unique on its key."""
-    for row in calendar_flags(profile).collect():
-        log.warning("calendar %s is not unique on %s: %s rows, %s distinct",
-                    row["table_name"], row["column_name"], row["rows"], row["distinct_values"])
+    dups = calendar_duplicates(tables)
+    for table, n in dups.items():
+        if n:
+            log.warning("calendar %s is not unique on %s: %d repeated or NULL keys",
+                        table, CALENDAR_KEYS[table], n)
+    return dups
 
 
 DEDUPE_CLUSTER_SALES_SQL = """

@@ -341,9 +341,9 @@ def dedupe_rep_sales(spark: SparkSession, location: str) -> DataFrame:
 def input_profile(spark: SparkSession, location: str) -> DataFrame:
     """Rows, NULLs and distinct values of every input column."""
     i = Inputs(spark, location)
-    profile = QU.input_profile({name: i[name] for name in SCHEMAS})
-    QU.warn_on_calendar_flags(profile)
-    return profile
+    tables = {name: i[name] for name in SCHEMAS}
+    QU.warn_on_calendar_duplicates(tables)
+    return QU.input_profile(tables)
 
 
 def cluster_key_id_conflicts(spark: SparkSession, location: str) -> DataFrame:
