@@ -8,7 +8,7 @@ the original report.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 # Account types that count as local business and can earn report rows.
 LOCAL_ACCOUNT_TYPES = ("TRS", "TRP", "LCC", "BID", "OTH")
@@ -79,7 +79,6 @@ class ReportConfig:
     roster_unit_names: tuple[str, ...] = ROSTER_UNIT_NAMES
     separator: str = LIST_SEPARATOR
     dedupe_rep_lookups: bool = True
-    extra: dict = field(default_factory=dict, compare=False)
 
     def resolved_as_of(self) -> dt.date:
         return self.as_of if self.as_of is not None else yesterday()

@@ -5,7 +5,7 @@ All are Spark built-ins, so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crossgrowth import config as C
@@ -82,8 +82,3 @@ def ordered_distinct_list(value, order_key, sep: str = C.LIST_SEPARATOR) -> Colu
     partial aggregates, so the list is built without collecting rows.
     """
     return render_list(list_entries(value, order_key), sep)
-
-
-def with_decimal(df: DataFrame, names, precision: int, scale: int = 2) -> DataFrame:
-    """Cast the named columns to ``decimal(precision, scale)``."""
-    return df.withColumns({n: F.col(n).cast(f"decimal({precision},{scale})") for n in names})

@@ -31,7 +31,6 @@ DEFAULT_AS_OF = dt.date(2024, 4, 1)
 DEFAULT_CONFIG = ReportConfig(as_of=DEFAULT_AS_OF)
 
 CLUSTER_SALES_COLUMNS = list(CL.CLUSTER_SALES_COLUMNS)
-REP_SALES_COLUMNS = [f.name for f in SCHEMAS["rep_dashboard"].fields]
 
 
 def _config(config: ReportConfig | None, as_of=None) -> ReportConfig:
