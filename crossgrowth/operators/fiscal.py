@@ -191,21 +191,32 @@ def resolve_window(days: DataFrame, weeks: DataFrame, as_of: dt.date,
 
     ``start`` 0 means week 1 and ``end`` 0 means the as-of day's week; a start
     after the end selects no week.  Only a bounded parameter reaches the
-    driver: the as-of day and its three partner days, then at most two fiscal
-    years of week ids.
+    driver: the as-of day and its three partner days, and the weeks of the
+    fiscal years around the as-of day's calendar year, read together in one
+    job; a fiscal year outside that range is read with a second query.
     """
     partners = [as_of, as_of - dt.timedelta(days=7), as_of + dt.timedelta(days=7), _years_back(as_of, 2)]
-    found = {r["day"]: r for r in days.filter(F.col("day").isin(partners))
-             .select("day", "fiscal_year", "week").collect()}
+    near = list(range(as_of.year - 2, as_of.year + 2))
+    day_rows = (days.filter(F.col("day").isin(partners))
+                .select(F.lit("day").alias("kind"), "day", "fiscal_year", "week",
+                        F.lit(None).cast("int").alias("week_id")))
+    week_rows = (weeks.filter(F.col("fiscal_year").isin(near))
+                 .select(F.lit("week").alias("kind"), F.lit(None).cast("date").alias("day"),
+                         "fiscal_year", "week", "week_id"))
+    rows = day_rows.unionByName(week_rows).collect()
+    found = {r["day"]: r for r in rows if r["kind"] == "day"}
     if not all(d in found for d in partners):
         return ComparisonWindow(as_of, None, None, start, end, (), ())
     year, week = found[as_of]["fiscal_year"], found[as_of]["week"]
     lo = 1 if start == 0 else start
     hi = week if end == 0 else end
-    rows = (weeks.filter(F.col("fiscal_year").isin(year, year - 1) & F.col("week").between(lo, hi))
-            .select("week_id", "fiscal_year").collect())
-    ty = tuple(sorted(r["week_id"] for r in rows if r["fiscal_year"] == year))
-    ly = tuple(sorted(r["week_id"] for r in rows if r["fiscal_year"] == year - 1))
+    if year in near and year - 1 in near:
+        cal = [r for r in rows if r["kind"] == "week"]
+    else:
+        cal = weeks.filter(F.col("fiscal_year").isin(year, year - 1)).select("fiscal_year", "week", "week_id").collect()
+    picked = [r for r in cal if r["fiscal_year"] in (year, year - 1) and lo <= r["week"] <= hi]
+    ty = tuple(sorted(r["week_id"] for r in picked if r["fiscal_year"] == year))
+    ly = tuple(sorted(r["week_id"] for r in picked if r["fiscal_year"] == year - 1))
     return ComparisonWindow(as_of, year, week, lo, hi, ty, ly)
 
 
