@@ -1,8 +1,8 @@
 """Parameters of the year-over-year shared growth report.
 
 Everything the report hard-codes as a business rule lives here so a caller can
-change it without touching operator code.  The defaults reproduce the rules of
-the original report.
+change it without touching operator code.  The defaults are the report's
+business rules.
 """
 
 from __future__ import annotations
