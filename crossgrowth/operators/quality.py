@@ -30,29 +30,27 @@ def count_copies(df: DataFrame) -> DataFrame:
 def input_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count, NULL count and exact distinct non-NULL count of every input column.
 
-    One aggregation per table computes all its columns in a single scan;
-    Spark plans the distinct counts with an expand step whose (column, value)
-    pairs are combined on the map side, so the shuffle carries each task's
-    distinct values only.  The one-row result is unpivoted with ``stack``.
-    Distinct counts compare text as stored.
+    All tables are unpivoted into (table, column, value as text) and counted
+    in two aggregations: per value (combined on the map side, so the shuffle
+    carries each task's distinct values), then per column.  Text renderings
+    of the declared types are one-to-one, so distinct counts are those of
+    the values as stored; NULLs are counted apart.
     """
     parts = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, c in enumerate(df.columns):
-            aggs.append(F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}"))
-            aggs.append(F.count_distinct(F.col(f"`{c}`")).alias(f"_d{i}"))
-        one = df.agg(*aggs)
-        stack_args = ", ".join(f"'{c.lower()}', _n{i}, _d{i}" for i, c in enumerate(df.columns))
-        parts.append(one.selectExpr(
-            f"'{name.lower()}' AS table_name",
-            f"stack({len(df.columns)}, {stack_args}) AS (column_name, nulls, distinct_values)",
-            "_rows AS rows",
-        ).select("table_name", "column_name", "rows", "nulls", "distinct_values"))
-    out = parts[0]
+        cells = F.explode(F.array(*[
+            F.struct(F.lit(c.lower()).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v"))
+            for c in df.columns]))
+        parts.append(df.select(F.lit(name.lower()).alias("table_name"), cells.alias("cell"))
+                     .select("table_name", "cell.column_name", "cell.v"))
+    cells = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        cells = cells.unionByName(p)
+    per_value = cells.groupBy("table_name", "column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    return per_value.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
+        F.count("v").alias("distinct_values"))
 
 
 def calendar_flags(profile: DataFrame) -> DataFrame:
