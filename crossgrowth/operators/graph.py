@@ -51,11 +51,15 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = M
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     e = _canonical(edges, "src", "dst").checkpoint(eager=True)
+    n = e.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        # Both edge sets are distinct, so they are equal when their sizes
+        # match and no new edge is missing from the old set.
+        m = nxt.count()
+        same = m == n and nxt.join(e, ["a", "b"], "left_anti").limit(1).count() == 0
+        e, n = nxt, m
+        if same:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
