@@ -325,6 +325,12 @@ def rep_cluster_growth(spark: SparkSession, location: str, config: ReportConfig
     return RE.rep_cluster_growth(plan(spark, location, config, as_of).collapsed)
 
 
+def rep_cross_sell_summary(spark: SparkSession, location: str, config: ReportConfig | None = None,
+                           as_of=None) -> DataFrame:
+    """Per unit and rep: clusters served, how many grew, and own and shared volume."""
+    return RE.rep_cross_sell_summary(plan(spark, location, config, as_of).report)
+
+
 # Input checks ------------------------------------------------------------------
 
 def dedupe_cluster_sales(spark: SparkSession, location: str) -> DataFrame:

@@ -243,6 +243,36 @@ def rep_cluster_growth(collapsed: DataFrame) -> DataFrame:
         (F.col("rep_ty") - F.col("rep_ly")).alias("rep_growth"))
 
 
+def rep_cross_sell_summary(report: DataFrame) -> DataFrame:
+    """Per reported unit and rep: clusters served, how many grew, own and shared volume.
+
+    Report rows are first reduced to one per (unit, rep, cluster id), each
+    measure taking its maximum as the report's grain collapse does, so a
+    cluster shown on two rows of a rep (two regions or employee numbers)
+    counts once.  ``clusters`` counts non-NULL cluster ids; a cluster grew
+    when this year's volume is above last year's.  Both aggregations combine
+    on the map side, so a rep holding many rows is reduced before the shuffle.
+    """
+    measures = ("own_ty", "own_ly", "shared_ty", "shared_ly")
+    per_cluster = (report.groupBy("unit", "rep_id", "cluster_id")
+                   .agg(F.max("rep_name").alias("rep_name"), F.max("qualified").alias("qualified"),
+                        *[F.max(m).alias(m) for m in measures]))
+
+    def grew(ty: str, ly: str) -> Column:
+        return F.count(F.when(F.col("cluster_id").isNotNull() & (F.col(ty) > F.col(ly)), F.lit(1)))
+
+    summary = (per_cluster.groupBy("unit", "rep_id")
+               .agg(F.max("rep_name").alias("rep_name"), F.max("qualified").alias("qualified"),
+                    F.count("cluster_id").alias("clusters"),
+                    grew("own_ty", "own_ly").alias("clusters_own_grew"),
+                    grew("shared_ty", "shared_ly").alias("clusters_shared_grew"),
+                    *[F.sum(m).alias(m) for m in measures]))
+    return summary.select(
+        "unit", "rep_id", "rep_name", "qualified", "clusters", "clusters_own_grew", "clusters_shared_grew",
+        "own_ty", "own_ly", (F.col("own_ty") - F.col("own_ly")).alias("own_growth"),
+        "shared_ty", "shared_ly", (F.col("shared_ty") - F.col("shared_ly")).alias("shared_growth"))
+
+
 class ReportPlan:
     """Lazily built stages of the shared growth report for one configuration."""
 

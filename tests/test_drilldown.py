@@ -65,10 +65,6 @@ def test_filter_report_equals_python_filter(stages):
         assert multiset([r.asDict() for r in got], cols) == multiset([r for r in report if keep(r)], cols), kwargs
 
 
-def _matches(a, b):
-    return all(a[k] is not None and b[k] is not None and a[k] == b[k] for k in JOIN_KEYS)
-
-
 @pytest.mark.parametrize("how", ["full", "right"])
 def test_outer_reconciliation_keeps_roster_only_rows(stages, how):
     p, _ = stages
@@ -142,3 +138,49 @@ def test_rep_cluster_growth_is_own_ty_minus_ly(stages):
         assert r["rep_growth"] == r["rep_ty"] - r["rep_ly"]
     assert Counter((r["rep_id"], r["rep_ty"], r["rep_ly"]) for r in rows) == \
         Counter((r["rep_id"], r["rep_ty"], r["rep_ly"]) for r in collapsed)
+
+
+def _max(rows, c):
+    vals = [r[c] for r in rows if r[c] is not None]
+    return max(vals) if vals else None
+
+
+def _sum(rows, c):
+    vals = [r[c] for r in rows if r[c] is not None]
+    return sum(vals) if vals else None
+
+
+def _minus(a, b):
+    return None if a is None or b is None else a - b
+
+
+def test_rep_cross_sell_summary_equals_python(stages):
+    p, report = stages
+    per_cluster = defaultdict(list)
+    for r in report:
+        per_cluster[(r["unit"], r["rep_id"], r["cluster_id"])].append(r)
+    per_rep = defaultdict(list)
+    for (unit, rep, cid), rows in per_cluster.items():
+        per_rep[(unit, rep)].append(
+            {"cluster_id": cid, **{c: _max(rows, c) for c in
+                                   ("rep_name", "qualified", "own_ty", "own_ly", "shared_ty", "shared_ly")}})
+
+    def grew(items, ty, ly):
+        return sum(1 for v in items if v["cluster_id"] is not None and v[ty] is not None and v[ly] is not None
+                   and v[ty] > v[ly])
+
+    expected = []
+    for (unit, rep), items in per_rep.items():
+        row = {"unit": unit, "rep_id": rep, "rep_name": _max(items, "rep_name"),
+               "qualified": _max(items, "qualified"),
+               "clusters": sum(v["cluster_id"] is not None for v in items),
+               "clusters_own_grew": grew(items, "own_ty", "own_ly"),
+               "clusters_shared_grew": grew(items, "shared_ty", "shared_ly")}
+        for m in ("own", "shared"):
+            ty, ly = _sum(items, f"{m}_ty"), _sum(items, f"{m}_ly")
+            row.update({f"{m}_ty": ty, f"{m}_ly": ly, f"{m}_growth": _minus(ty, ly)})
+        expected.append(row)
+    got = jobs.rep_cross_sell_summary(p.inputs.spark, p.inputs.location)
+    assert got.columns == list(expected[0])
+    assert multiset(dicts(got), got.columns) == multiset(expected, got.columns)
+    assert any(r["clusters_own_grew"] for r in expected)
