@@ -1,10 +1,11 @@
 """Loading the raw feeds into tables: schema checks, quarantine, partitioned writes.
 
 A load reads a feed under its declared schema (a missing column or a value
-that cannot be cast fails the load), splits rows into accepted and rejected,
-writes accepted rows partitioned by ``week_id`` and rejected rows with their
-reason to a quarantine table.  Each write replaces its target whole, so a
-rerun gives the same tables.
+that cannot be cast fails the load), tags each row with a reject reason and
+writes the feed once, partitioned by load status and week: the accepted rows
+form a table partitioned by ``week_id`` and the rejected rows, with their
+reason, a quarantine table beside it.  Each write replaces its target whole,
+so a rerun gives the same tables.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crossgrowth import config as C
 from crossgrowth.sources.schemas import CALENDAR_KEYS, REFERENCE_TABLES, SCHEMAS
@@ -47,31 +49,52 @@ def _reject_reason(df: DataFrame, calendar_weeks: DataFrame, check_unit: bool) -
     return reason
 
 
-def _write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        # Rows of a week sit together within each task, so each task writes
-        # one file per week it holds instead of keeping every week open.
-        df = df.sortWithinPartitions(partition_by)
-        w = df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_by)
-    w.parquet(path)
+def _write_table(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+
+
+STATUS = "load_status"
+ACCEPTED = "accepted"
+REJECTED = "rejected"
+
+
+def status_table(target: str, status: str) -> str:
+    """Folder of the accepted (or rejected) rows of a load into ``target``."""
+    return f"{target.rstrip('/')}/{STATUS}={status}"
 
 
 def load_feed(spark: SparkSession, feed: DataFrame, name: str, fiscal_week: DataFrame,
-              table: str, quarantine: str) -> LoadResult:
-    """Validate and write one feed (``cluster_week_sale`` or ``rep_dashboard``)."""
+              target: str) -> LoadResult:
+    """Validate and write one feed (``cluster_week_sale`` or ``rep_dashboard``) in one pass.
+
+    Every row is written once to ``target``, partitioned by ``load_status``
+    and ``week_id``: ``target/load_status=accepted`` is the accepted table
+    (partitioned by ``week_id``) and ``target/load_status=rejected`` the
+    quarantine table with ``reject_reason``.  A single job reads the feed,
+    and the counts are one grouped count of the written rows.
+    """
     schema = SCHEMAS[name]
     rows = conform(feed, schema, name)
     weeks = fiscal_week.select(F.col("week_id").alias("_cal_week")).distinct()
+    reason = _reject_reason(rows, weeks, name == "cluster_week_sale")
     tagged = (rows.join(weeks, F.col("week_id") == F.col("_cal_week"), "left")
-              .withColumn("reject_reason", _reject_reason(rows, weeks, name == "cluster_week_sale"))
+              .withColumn("reject_reason", reason)
+              .withColumn(STATUS, F.when(F.col("reject_reason").isNull(), F.lit(ACCEPTED))
+                          .otherwise(F.lit(REJECTED)))
               .drop("_cal_week"))
+    # Rows of one status and week sit together within each task, so each task
+    # writes one file per partition it holds instead of keeping all open.
+    (tagged.sortWithinPartitions(STATUS, "week_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(STATUS, "week_id").parquet(target))
+    written_schema = T.StructType(list(schema.fields) + [T.StructField("reject_reason", T.StringType()),
+                                                         T.StructField(STATUS, T.StringType())])
+    written = spark.read.schema(written_schema).parquet(target)
     columns = [f.name for f in schema.fields]
-    _write_table(tagged.filter(F.col("reject_reason").isNull()).select(*columns), table, "week_id")
-    _write_table(tagged.filter(F.col("reject_reason").isNotNull()), quarantine)
-    accepted = spark.read.parquet(table).select(*columns)
-    rejected = spark.read.parquet(quarantine)
-    result = LoadResult(accepted, rejected, accepted.count(), rejected.count())
+    accepted = written.filter(F.col(STATUS) == F.lit(ACCEPTED)).select(*columns)
+    rejected = written.filter(F.col(STATUS) == F.lit(REJECTED)).select(*columns, "reject_reason")
+    counts = {r[STATUS]: r["n"] for r in written.groupBy(STATUS).agg(F.count(F.lit(1)).alias("n")).collect()}
+    result = LoadResult(accepted, rejected, counts.get(ACCEPTED, 0), counts.get(REJECTED, 0))
     log.info("%s: %d rows accepted, %d rejected", name, result.accepted_rows, result.rejected_rows)
     return result
 
@@ -114,8 +137,7 @@ def load_cluster_sales_job(spark: SparkSession, location: str, target: str | Non
     base = target or _tables_folder(spark)
     feed = spark.read.parquet(table_path(location, "cluster_week_sale"))
     weeks = read_input(spark, "fiscal_week", location)
-    return load_feed(spark, feed, "cluster_week_sale", weeks, f"{base}/cluster_sales",
-                     f"{base}/cluster_sales_quarantine").accepted
+    return load_feed(spark, feed, "cluster_week_sale", weeks, f"{base}/cluster_sales").accepted
 
 
 def load_rep_sales_job(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -123,8 +145,7 @@ def load_rep_sales_job(spark: SparkSession, location: str, target: str | None =
     base = target or _tables_folder(spark)
     feed = spark.read.parquet(table_path(location, "rep_dashboard"))
     weeks = read_input(spark, "fiscal_week", location)
-    return load_feed(spark, feed, "rep_dashboard", weeks, f"{base}/rep_sales",
-                     f"{base}/rep_sales_quarantine").accepted
+    return load_feed(spark, feed, "rep_dashboard", weeks, f"{base}/rep_sales").accepted
 
 
 def load_reference_tables_job(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:

@@ -29,13 +29,31 @@ def test_load_quarantines_with_reasons(spark, scratch):
             _sale("A1", 2, 200010)]
     feed = frame(spark, "cluster_week_sale", rows)
     _, weeks = calendars(spark)
-    result = loaders.load_feed(spark, feed, "cluster_week_sale", weeks, f"{scratch}/t", f"{scratch}/q")
+    target = f"{scratch}/t"
+    result = loaders.load_feed(spark, feed, "cluster_week_sale", weeks, target)
     assert (result.accepted_rows, result.rejected_rows) == (3, 4)
     reasons = sorted(r[0] for r in result.rejected.select("reject_reason").collect())
     assert reasons == ["missing account_id", "missing week_id", "unknown unit_id", "week_id not in calendar"]
     assert sorted(r[0] for r in result.accepted.select("account_id").collect()) == ["A1", "A1", "A6"]
-    parts = {r[0] for r in spark.read.parquet(f"{scratch}/t").select("week_id").distinct().collect()}
-    assert parts == {200010}
+    assert result.accepted.columns == [f.name for f in CLUSTER_SALES.fields]
+    # Each status folder reads as a table of its own; accepted rows are partitioned by week.
+    accepted = spark.read.parquet(loaders.status_table(target, loaders.ACCEPTED))
+    assert {r[0] for r in accepted.select("week_id").distinct().collect()} == {200010}
+    assert accepted.count() == 3
+    quarantine = spark.read.parquet(loaders.status_table(target, loaders.REJECTED))
+    assert quarantine.count() == 4 and "reject_reason" in quarantine.columns
+
+
+def test_load_without_rejects_and_rerun(spark, scratch):
+    # Made-up rows, all acceptable; a rerun replaces the earlier load.
+    feed = frame(spark, "cluster_week_sale", [_sale("A1", 2, 200010), _sale("A2", 3, 200011)])
+    _, weeks = calendars(spark)
+    target = f"{scratch}/t"
+    loaders.load_feed(spark, feed, "cluster_week_sale", weeks, target)
+    result = loaders.load_feed(spark, feed, "cluster_week_sale", weeks, target)
+    assert (result.accepted_rows, result.rejected_rows) == (2, 0)
+    assert result.rejected.count() == 0
+    assert sorted(r[0] for r in result.accepted.select("week_id").collect()) == [200010, 200011]
 
 
 def test_missing_column_fails(spark):
