@@ -134,16 +134,21 @@ def attach_qualification(report_rows: DataFrame, qualification: DataFrame) -> Da
 def reps_not_sharing(spark: SparkSession, qualification: DataFrame, report: DataFrame) -> DataFrame:
     """Qualification reps with no report row.
 
-    ``NOT IN`` semantics: a NULL qualification rep id is kept only when the
-    report is empty.  Spark plans this as a null-aware anti join; the right
-    side is the report's distinct rep ids, bounded by the number of reps.
+    ``NOT IN`` semantics: when the report is empty every rep is kept, a NULL
+    qualification rep id included; otherwise a NULL id is dropped, and a NULL
+    report id would drop every rep.  Written as an equality anti join, which
+    the planner runs as a hash or sort-merge join by size, plus two one-row
+    counts of the report's ids, instead of a null-aware anti join, which
+    needs the report's ids broadcast and otherwise compares every pair.
     """
     return spark.sql(
         """
         SELECT region_name, rep_id, rep_name, coalesce(role, '') AS role,
                ty, ly, growth, qualified
-        FROM {q}
-        WHERE rep_id NOT IN (SELECT DISTINCT rep_id FROM {r})
+        FROM {q} q
+        WHERE NOT EXISTS (SELECT 1 FROM {r} r WHERE r.rep_id = q.rep_id)
+          AND ((SELECT count(*) FROM {r}) = 0
+               OR (q.rep_id IS NOT NULL AND (SELECT count(*) FROM {r} WHERE rep_id IS NULL) = 0))
         """, q=qualification, r=report.select("rep_id"))
 
 

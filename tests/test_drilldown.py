@@ -184,3 +184,22 @@ def test_rep_cross_sell_summary_equals_python(stages):
     assert got.columns == list(expected[0])
     assert multiset(dicts(got), got.columns) == multiset(expected, got.columns)
     assert any(r["clusters_own_grew"] for r in expected)
+
+
+@pytest.mark.parametrize("report_ids, kept", [
+    ([], {"R1", "R2", None}),
+    (["R1"], {"R2"}),
+    (["R1", None], set()),
+])
+def test_reps_not_sharing_has_not_in_semantics(spark, report_ids, kept):
+    from crossgrowth.operators import reps as RP
+
+    # Made-up qualification rows, one with a NULL rep id.
+    qual = spark.createDataFrame(
+        [(r, "North", f"Name {r}", None, Decimal(2), Decimal(1), Decimal(1), True) for r in ("R1", "R2", None)],
+        "rep_id string, region_name string, rep_name string, role string, ty decimal(28,2), "
+        "ly decimal(28,2), growth decimal(29,2), qualified boolean")
+    report = spark.createDataFrame([(r,) for r in report_ids], "rep_id string")
+    rows = RP.reps_not_sharing(spark, qual, report).collect()
+    assert {r["rep_id"] for r in rows} == kept and len(rows) == len(kept)
+    assert all(r["role"] == "" for r in rows)
