@@ -77,7 +77,10 @@ def load_feed(spark: SparkSession, feed: DataFrame, name: str, fiscal_week: Data
     rows = conform(feed, schema, name)
     weeks = fiscal_week.select(F.col("week_id").alias("_cal_week")).distinct()
     reason = _reject_reason(rows, weeks, name == "cluster_week_sale")
-    tagged = (rows.join(weeks, F.col("week_id") == F.col("_cal_week"), "left")
+    # The calendar's week ids are bounded (one row per week), so they are
+    # broadcast; a shuffle join on the week would leave only as many busy
+    # tasks as there are weeks.
+    tagged = (rows.join(F.broadcast(weeks), F.col("week_id") == F.col("_cal_week"), "left")
               .withColumn("reject_reason", reason)
               .withColumn(STATUS, F.when(F.col("reject_reason").isNull(), F.lit(ACCEPTED))
                           .otherwise(F.lit(REJECTED)))
