@@ -24,6 +24,10 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Recording the Python call site of every column expression (for error
+    # messages) costs a JVM round trip each; the report builds hundreds of
+    # expressions, and this halves the time to build its plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
