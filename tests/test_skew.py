@@ -1,8 +1,9 @@
-"""Results stay the same when one cluster key and one rep hold a third of the rows.
+"""Results stay the same when one cluster key, one rep and one account hold a third of the rows.
 
 The skewed inputs are the sf0.01 tables with a national-chain cluster key
-given to every third account of the sales feed and the account map, and one
-rep credited with every third account of the dashboard.  Broadcasts are
+given to every third account of the sales feed and the account map, one rep
+credited with every third account of the dashboard, and the rows of another
+third of the accounts of both feeds moved to one account.  Broadcasts are
 turned off and the skew thresholds set low, so the joins run as sort-merge
 joins whose hot partitions adaptive execution splits; the jobs must still
 equal their DuckDB statements, and the report's rollup its row-level chain.
@@ -25,11 +26,21 @@ from test_rewrite import literal_rollup
 HOT_KEY = 7
 HOT_REP = "ZR0000100"
 
-# Every third account joins the hot key (or rep); each table keeps its types.
+# The busiest sales account becomes the hot account.
+HOT_ACCOUNT = "(SELECT account_id FROM read_parquet('{src}/cluster_week_sale.parquet') " \
+              "GROUP BY account_id ORDER BY count(*) DESC, account_id LIMIT 1)"
+
+# Every third account joins the hot key (or rep), and rows of another third
+# move to the hot account; each table keeps its types.
 SKEWED = {
-    "cluster_week_sale": f"CASE WHEN hash(account_id) % 3 = 0 THEN {HOT_KEY} ELSE cluster_key END AS cluster_key",
-    "account_cluster_map": f"CASE WHEN hash(account_id) % 3 = 0 THEN {HOT_KEY} ELSE cluster_key END AS cluster_key",
-    "rep_dashboard": f"CASE WHEN hash(account_id) % 3 = 0 THEN '{HOT_REP}' ELSE rep_id END AS rep_id",
+    "cluster_week_sale": [
+        f"CASE WHEN hash(account_id) % 3 = 0 THEN {HOT_KEY} ELSE cluster_key END AS cluster_key",
+        f"CASE WHEN hash(account_id) % 3 = 1 THEN {HOT_ACCOUNT} ELSE account_id END AS account_id"],
+    "account_cluster_map": [
+        f"CASE WHEN hash(account_id) % 3 = 0 THEN {HOT_KEY} ELSE cluster_key END AS cluster_key"],
+    "rep_dashboard": [
+        f"CASE WHEN hash(account_id) % 3 = 0 THEN '{HOT_REP}' ELSE rep_id END AS rep_id",
+        f"CASE WHEN hash(account_id) % 3 = 1 THEN {HOT_ACCOUNT} ELSE account_id END AS account_id"],
 }
 
 # Sort-merge joins only, tiny partitions, and skew detection at a few kilobytes.
@@ -58,7 +69,8 @@ def skewed_folder(data_dir):
     src = os.path.join(data_dir, "sf0.01")
     out = tempfile.mkdtemp(prefix="crossgrowth-skew-")
     con = duckdb.connect()
-    for name, replacement in SKEWED.items():
+    for name, replacements in SKEWED.items():
+        replacement = ", ".join(r.format(src=src) for r in replacements)
         # Small row groups give the scans several tasks, so a hot shuffle
         # partition gathers blocks from several map outputs and can be split.
         con.execute(f"COPY (SELECT * REPLACE ({replacement}) FROM read_parquet('{src}/{name}.parquet')) "
@@ -69,6 +81,9 @@ def skewed_folder(data_dir):
     share = con.execute(f"SELECT avg((cluster_key = {HOT_KEY})::int) FROM read_parquet('{out}/cluster_week_sale.parquet')"
                         ).fetchone()[0]
     assert share >= 1 / 3
+    top = con.execute(f"SELECT max(n) / sum(n) FROM (SELECT count(*) AS n FROM read_parquet('{out}/rep_dashboard.parquet') "
+                      "GROUP BY account_id)").fetchone()[0]
+    assert top >= 1 / 3
     return out
 
 
@@ -92,8 +107,9 @@ def test_job_equals_statement_under_skew(skew_spark, skewed_folder, name):
     assert problem is None, problem
 
 
-def test_hot_key_join_is_split(skew_spark, skewed_folder):
-    job, _ = CASES["attach_cluster_totals"]
+@pytest.mark.parametrize("name", ["attach_cluster_totals", "attribute_reps"])
+def test_hot_key_join_is_split(skew_spark, skewed_folder, name):
+    job, _ = CASES[name]
     df = job(skew_spark, skewed_folder)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
