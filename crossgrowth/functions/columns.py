@@ -30,6 +30,20 @@ def stripped_customer_name(ship_to_name="ship_to_name", customer_code="customer_
     return F.substr(F.col(ship_to_name), F.length(F.col(customer_code)) + F.lit(4))
 
 
+def starts_with_any(column="unit_name", initials=C.QUALIFYING_UNIT_INITIALS) -> Column:
+    """True when the text starts with one of ``initials``.
+
+    Equal to ``substring(text, 1, 1) IN (initials)`` for one-letter initials,
+    but written as prefix tests, which Spark pushes into the Parquet reader
+    so row groups without such a value are skipped.
+    """
+    col = F.col(column) if isinstance(column, str) else column
+    cond = F.lit(False)
+    for initial in initials:
+        cond = cond | col.startswith(initial)
+    return cond
+
+
 def unit_id_from_name(unit_name="unit_name") -> Column:
     """Unit 2 for names starting with the case unit's initial, else unit 3."""
     return (F.when(F.substring(F.col(unit_name), 1, 1) == F.lit(C.CASE_UNIT_INITIAL), F.lit(C.CASE_UNIT))

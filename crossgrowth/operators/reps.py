@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossgrowth import config as C
-from crossgrowth.functions.columns import sum_if
+from crossgrowth.functions.columns import starts_with_any, sum_if
 from crossgrowth.operators.fiscal import LY, TY, WINDOW_CTES_SQL, ComparisonWindow, yoy_week_window
 
 
@@ -26,7 +26,7 @@ def eligible_rep_sales(rep_sales: DataFrame, window: ComparisonWindow,
     kept = rep_sales.filter(
         F.col("job_code").isNotNull()
         & (F.col("role") == F.lit(role))
-        & F.substring(F.col("unit_name"), 1, 1).isin(list(unit_initials)))
+        & starts_with_any("unit_name", unit_initials))
     return yoy_week_window(kept, window, with_year=False)
 
 
