@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from builders import example_inputs
 from crossgrowth.config import ReportConfig
-from crossgrowth.functions.columns import ordered_distinct_list
+from crossgrowth.functions.columns import ordered_distinct_list, starts_with_any
 from crossgrowth.plans import jobs
 from crossgrowth.plans.report import ReportPlan
 from crossgrowth.sources.tables import Inputs
@@ -100,3 +100,13 @@ def test_report_plan_has_no_python_or_cartesian(spark, data_dir):
     assert "CartesianProduct" not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "PushedFilters: [IsNotNull(week_id), In(week_id" in text or "In(week_id" in text
+
+
+def test_prefix_filter_equals_first_letter_test(spark):
+    # Made-up unit names, including NULL, empty, lower case and multi-byte first letters.
+    names = ["Butcher", "Fresh", "fresh", "", None, "B", "F", "General", "Ébène", "ßeta", "BF", " Fresh"]
+    df = spark.createDataFrame([(n,) for n in names], "unit_name string")
+    got = df.select("unit_name", starts_with_any("unit_name", ("B", "F")).alias("p"),
+                    F.substring("unit_name", 1, 1).isin("B", "F").alias("q")).collect()
+    assert all(r["p"] == r["q"] for r in got)
+    assert sum(bool(r["p"]) for r in got) == 5
