@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from crossgrowth.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def _canonical(edges: DataFrame, x: str, y: str) -> DataFrame:
     return (edges.filter(F.col(x) != F.col(y))
@@ -42,17 +40,18 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(to_m.unionByName(self_m), "x", "y")
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``edges`` has columns ``src`` and ``dst``, ``nodes`` a column ``node``;
     node values are of one orderable type.  Returns ``node, component``.
+    Rounds go on until the edges no longer change, which they always come to.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     e = _canonical(edges, "src", "dst").checkpoint(eager=True)
     n = e.count()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
         # Both edge sets are distinct, so they are equal when their sizes
         # match and no new edge is missing from the old set.
@@ -61,8 +60,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = M
         e, n = nxt, m
         if same:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Converged edges form stars: every non-root node points at its root.
     labels = e.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))
     return (nodes.distinct().join(labels, "node", "left")
