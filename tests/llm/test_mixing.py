@@ -67,5 +67,7 @@ def test_mixed_corpus_holds_what_was_taken(spark):
     assert words == Counter({i: n for i, n in taken.items() if n})
     assert set(by_shard) == {0, 1, 2, 3}
     sums = [sum(c.values()) for c in by_shard.values()]
-    assert max(sums) < 1.5 * min(sums) and all(c["hot"] > 0.3 * sum(c.values()) for c in by_shard.values())
+    assert max(sums) < 1.5 * min(sums)
+    hot = sum(c["hot"] for c in by_shard.values()) / sum(sums)
+    assert all(abs(c["hot"] / sum(c.values()) - hot) < 0.15 for c in by_shard.values())
     assert MX.mixed_corpus(docs.limit(0)).count() == MX.mix_sources(docs.limit(0)).count() == 0
