@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossgrowth.llm.tables import read_table
+from crossgrowth.llm.tables import keep, read_table
 
 #: Documents in which a template recurs before its lines are dropped.
 MIN_DOCUMENTS = 3
@@ -46,8 +46,8 @@ def line_templates(line: Column) -> Column:
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``doc_id, dropped``: the places, from 0, of lines whose template recurs and began in another document."""
-    lines = docs.filter(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.transform(F.split("text", "\n"), line_templates).alias("lines"))
+    lines = keep(docs.filter(F.col("doc_id").isNotNull()).select(
+        "doc_id", F.transform(F.split("text", "\n"), line_templates).alias("lines")))
     recurring = (lines.select("doc_id", F.explode(F.array_distinct(F.flatten("lines"))).alias("template"))
                  .groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
                  .filter(F.col("n") >= min_documents).select("template", "first"))
