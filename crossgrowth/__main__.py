@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("--input", help="folder holding <table>.parquet for each input")
     parser.add_argument("--output", help="folder to write the result to, as Parquet")
-    parser.add_argument("--as-of", help="as-of day (YYYY-MM-DD); default 2024-04-01")
+    parser.add_argument("--as-of", help="as-of day (YYYY-MM-DD, or yesterday); default 2024-04-01")
     parser.add_argument("--start", type=int, help="first comparison week (0 means 1)")
     parser.add_argument("--end", type=int, help="last comparison week (0 means the as-of week)")
     parser.add_argument("--master", help="Spark master, for local runs")
@@ -59,12 +59,14 @@ def main(argv: list[str] | None = None) -> int:
     if "config" in inspect.signature(fn).parameters:
         config = DEFAULT_CONFIG
         if args.as_of:
-            config = config.with_(as_of=as_date(args.as_of))
+            config = config.with_(as_of=None if args.as_of == "yesterday" else as_date(args.as_of))
         if args.start is not None:
             config = config.with_(start_week=args.start)
         if args.end is not None:
             config = config.with_(end_week=args.end)
         kwargs["config"] = config
+    elif args.as_of or args.start is not None or args.end is not None:
+        parser.error(f"{args.job} has no as-of day or comparison weeks")
     spark = build_session(args.master)
     fn(spark, args.input, **kwargs).write.mode("overwrite").parquet(args.output)
     return 0

@@ -5,7 +5,7 @@ All are Spark built-ins, so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossgrowth import config as C
@@ -56,43 +56,41 @@ def unit_label(unit_id="unit_id") -> Column:
             .otherwise(F.lit(C.PIECE_UNIT_LABEL)))
 
 
-def list_entries(value, order_key) -> Column:
-    """Aggregate: the set of (order key, value) pairs of non-NULL values.
+def list_parts(df: DataFrame, keys, lists: dict[str, str | Column], order_key: str = "account_id",
+               maxima=(), sums: dict[str, Column] | None = None) -> DataFrame:
+    """First half of grouping ``df`` by ``keys`` with ordered distinct lists: one row per group and value.
 
-    Partial result of :func:`ordered_distinct_list`; sets of several groups
-    merge with :func:`merge_list_entries`.
+    A group's part 0 holds the ``maxima`` and ``sums``; part *i* holds a value
+    of the *i*-th list with the smallest ``order_key`` at which it occurs.
+    Repeats are gone before any list is built, so a group costs as much as it
+    has distinct values.  :func:`join_lists` makes the lists.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    order_key = F.col(order_key) if isinstance(order_key, str) else order_key
-    entry = F.struct(order_key.isNull().alias("k_null"), order_key.alias("k"), value.alias("v"))
-    return F.collect_set(F.when(value.isNotNull(), entry))
-
-
-def merge_list_entries(entries) -> Column:
-    """Aggregate: union of the entry sets of the rows of a group."""
-    entries = F.col(entries) if isinstance(entries, str) else entries
-    return F.array_distinct(F.flatten(F.collect_list(entries)))
-
-
-def render_list(entries, sep: str = C.LIST_SEPARATOR) -> Column:
-    """Join the distinct values of an entry set, each at its smallest order key.
-
-    Order keys sort NULLs last; values sharing their smallest key sort by
-    value.  An empty set gives NULL.
-    """
-    entries = F.col(entries) if isinstance(entries, str) else entries
-    values = F.array_distinct(F.transform(F.sort_array(entries), lambda e: e["v"]))
-    return F.when(F.size(values) > 0, F.array_join(values, sep))
-
-
-def ordered_distinct_list(value, order_key, sep: str = C.LIST_SEPARATOR) -> Column:
-    """Aggregate: distinct non-NULL ``value``s ordered by their smallest ``order_key``.
-
-    Each value is placed at the smallest order key (NULL keys last) at which it
-    occurs; values sharing that key are ordered by value.  The values are joined
-    with ``sep``; a group without values gives NULL.
-
-    The set holds one entry per distinct (key, value) pair and is merged across
-    partial aggregates, so the list is built without collecting rows.
+    text = "string"
+    parts = [F.struct(F.lit(0).alias("part"), F.lit(None).cast(text).alias("value"))]
+    for number, value in enumerate(lists.values(), 1):
+        value = (F.col(value) if isinstance(value, str) else value).cast(text)
+        parts.append(F.when(value.isNotNull(), F.struct(F.lit(number).alias("part"), value.alias("value"))))
+    measures = {name: value for name, value in (sums or {}).items()}
+    return (df.withColumns(measures | {"_part": F.explode(F.array_compact(F.array(*parts)))})
+            .groupBy(*keys, F.col("_part.part").alias("_list"), F.col("_part.value").alias("_value"))
+            .agg(F.min(order_key).alias("_order"), *[F.max(c).alias(c) for c in maxima],
+                 *[F.sum(F.when(F.col("_part.part") == 0, F.col(c))).alias(c) for c in measures]))
+
+
+def join_lists(parts: DataFrame, keys, lists, maxima=(), sums=(), sep: str = C.LIST_SEPARATOR) -> DataFrame:
+    """Second half: each group's maxima, lists and sums from :func:`list_parts` rows.
+
+    A list's values are ordered by their smallest order key (NULL keys last),
+    ties by value, and joined with ``sep``; a list without values is NULL.
+    Parts of several groups that now share their keys are merged.
     """
-    return render_list(list_entries(value, order_key), sep)
+    def joined(number: int) -> Column:
+        entry = F.struct(F.col("_order").isNull().alias("k_null"), F.col("_order").alias("k"), F.col("_value").alias("v"))
+        found = F.sort_array(F.collect_list(F.when(F.col("_list") == number, entry)))
+        values = F.array_distinct(F.transform(found, lambda e: e["v"]))
+        return F.when(F.size(values) > 0, F.array_join(values, sep))
+
+    return parts.groupBy(*keys).agg(
+        *[F.max(c).alias(c) for c in maxima],
+        *[joined(number).alias(name) for number, name in enumerate(lists, 1)],
+        *[F.sum(c).alias(c) for c in sums])

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossgrowth import config as C
-from crossgrowth.functions.columns import ordered_distinct_list, stripped_customer_name, unit_id_from_name, unit_label
+from crossgrowth.functions.columns import (
+    join_lists,
+    list_parts,
+    stripped_customer_name,
+    unit_id_from_name,
+    unit_label,
+)
 from crossgrowth.operators.fiscal import WINDOW_CTES_SQL
 
 
@@ -81,15 +87,11 @@ def roster_rollup(detail: DataFrame, sep: str = C.LIST_SEPARATOR) -> DataFrame:
     Lists of accounts, account types, customers and sources hold distinct
     values ordered by the smallest account id at which each occurs.
     """
-    return (detail.filter(F.col("rep_id").isNotNull())
-            .groupBy(*ROLLUP_KEYS)
-            .agg(F.max("region_id").alias("region_id"),
-                 F.max("manager").alias("manager"),
-                 F.max("rep_name").alias("rep_name"),
-                 ordered_distinct_list("account_id", "account_id", sep).alias("account_ids"),
-                 ordered_distinct_list("account_type", "account_id", sep).alias("account_types"),
-                 ordered_distinct_list("customer_name", "account_id", sep).alias("customer_names"),
-                 ordered_distinct_list("source", "account_id", sep).alias("sources")))
+    lists = {"account_ids": "account_id", "account_types": "account_type", "customer_names": "customer_name",
+             "sources": "source"}
+    maxima = ("region_id", "manager", "rep_name")
+    parts = list_parts(detail.filter(F.col("rep_id").isNotNull()), ROLLUP_KEYS, lists, maxima=maxima)
+    return join_lists(parts, ROLLUP_KEYS, lists, maxima, sep=sep)
 
 
 # DuckDB statements of these operators, over the inputs registered under their

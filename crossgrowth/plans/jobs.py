@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossgrowth.config import ReportConfig, as_date
-from crossgrowth.functions.columns import ordered_distinct_list
+from crossgrowth.functions.columns import join_lists, list_parts
 from crossgrowth.operators import analytics as AN
 from crossgrowth.operators import clusters as CL
 from crossgrowth.operators import fiscal as FI
@@ -255,10 +255,9 @@ def roster_rollup(spark: SparkSession, location: str, config: ReportConfig | Non
 def ordered_distinct_lists(spark: SparkSession, location: str) -> DataFrame:
     """Per cluster key, ordered distinct lists of its accounts, types and customers."""
     sales = Inputs(spark, location).cluster_sales
-    return (sales.filter(F.col("cluster_key").isNotNull()).groupBy("cluster_key")
-            .agg(ordered_distinct_list("account_id", "account_id").alias("account_ids"),
-                 ordered_distinct_list("account_type", "account_id").alias("account_types"),
-                 ordered_distinct_list("customer_name", "account_id").alias("customer_names")))
+    lists = {"account_ids": "account_id", "account_types": "account_type", "customer_names": "customer_name"}
+    parts = list_parts(sales.filter(F.col("cluster_key").isNotNull()), ["cluster_key"], lists)
+    return join_lists(parts, ["cluster_key"], lists)
 
 
 # The report ------------------------------------------------------------------
@@ -322,7 +321,7 @@ def duplicate_grain_audit(spark: SparkSession, location: str, config: ReportConf
 def rep_cluster_growth(spark: SparkSession, location: str, config: ReportConfig | None = None,
                        as_of=None) -> DataFrame:
     """Each report rep's own volume and growth within each cluster."""
-    return RE.rep_cluster_growth(plan(spark, location, config, as_of).collapsed)
+    return RE.rep_cluster_growth(plan(spark, location, config, as_of).with_qualification)
 
 
 def rep_cross_sell_summary(spark: SparkSession, location: str, config: ReportConfig | None = None,

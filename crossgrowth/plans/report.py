@@ -23,17 +23,15 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossgrowth import config as C
 from crossgrowth.config import ReportConfig
 from crossgrowth.functions.columns import (
     col_volume,
-    list_entries,
-    merge_list_entries,
-    render_list,
-    sum_if,
+    join_lists,
+    list_parts,
     unit_label,
 )
 from crossgrowth.operators import clusters as CL
@@ -79,41 +77,32 @@ def rep_cluster_rollup(attributed: DataFrame, totals: DataFrame, sep: str = C.LI
     a sale without a cluster id taking the totals' id; the cluster measures are
     each measure's largest subtotal under the key.
 
-    The matching is done on aggregates: sales are first grouped with their own
-    cluster id, the groups are joined to the key's totals ids, and regrouped.
-    Volumes count each sale once per totals row of its key, as a row-level join
-    would.
+    The matching is done on aggregates: only groups of sales without a cluster
+    id meet all totals ids of their key.  Their descriptive fields count for
+    each of these ids, their volume for the smallest, so a sale counts once.
     """
-    g1 = (attributed.filter(F.col("rep_id").isNotNull() & F.col("cluster_key").isNotNull())
-          .groupBy(*ROLLUP_KEYS)
-          .agg(F.max("region_id").alias("region_id"),
-               F.max("rep_name").alias("rep_name"),
-               F.max("manager").alias("manager"),
-               list_entries("account_id", "account_id").alias("_accounts"),
-               list_entries("account_type", "account_id").alias("_types"),
-               list_entries(F.upper("customer_name"), "account_id").alias("_customers"),
-               sum_if(F.col("period") == F.lit(FI.TY), F.col("volume")).alias("rep_ty"),
-               sum_if(F.col("period") == F.lit(FI.LY), F.col("volume")).alias("rep_ly")))
-    # Totals rows of non-NULL keys with each measure's maximum under the key.
-    # The window runs on aggregates (one row per cluster id of a key), and the
-    # NULL key, which could gather many ids, is excluded: its sales never
-    # reach the report.
-    by_key = Window.partitionBy("cluster_key")
-    spread = (totals.filter(F.col("cluster_key").isNotNull())
-              .select("cluster_key", "cluster_id", *[F.max(m).over(by_key).alias(m) for m in CL.MEASURES])
-              .withColumnsRenamed({"cluster_key": "_key", "cluster_id": "_tid"}))
-    fanned = (g1.join(spread, F.col("cluster_key") == F.col("_key"))
-              .withColumn("cluster_id", F.coalesce(F.col("cluster_id"), F.col("_tid"))))
-    return (fanned.groupBy(*ROLLUP_KEYS)
-            .agg(F.max("region_id").alias("region_id"),
-                 F.max("rep_name").alias("rep_name"),
-                 F.max("manager").alias("manager"),
-                 render_list(merge_list_entries("_accounts"), sep).alias("account_ids"),
-                 render_list(merge_list_entries("_types"), sep).alias("account_types"),
-                 render_list(merge_list_entries("_customers"), sep).alias("customer_names"),
-                 F.sum("rep_ty").alias("rep_ty"),
-                 F.sum("rep_ly").alias("rep_ly"),
-                 *[F.max(m).alias(m) for m in CL.MEASURES]))
+    lists = {"account_ids": "account_id", "account_types": "account_type",
+             "customer_names": F.upper("customer_name")}
+    maxima = ("region_id", "rep_name", "manager")
+    sums = {f"rep_{p.lower()}": F.when(F.col("period") == p, F.col("volume")).otherwise(F.lit(0)) for p in (FI.TY, FI.LY)}
+    parts = list_parts(attributed.filter(F.col("rep_id").isNotNull() & F.col("cluster_key").isNotNull()),
+                       ROLLUP_KEYS, lists, maxima=maxima, sums=sums)
+    known = totals.filter(F.col("cluster_key").isNotNull()).select("cluster_key", "cluster_id")
+    first = known.groupBy("cluster_key").agg(F.min("cluster_id").alias("_first"))
+    ids = (known.join(first, "cluster_key")
+           .select(F.concat(F.lit("k"), "cluster_key").alias("_key"), F.col("cluster_id").alias("_tid"),
+                   F.col("cluster_id").eqNullSafe(F.col("_first")).alias("_is_first")))
+    # Groups with an id get a link of their own that no totals row has, which
+    # spreads them over the tasks of the join.
+    link = F.when(F.col("cluster_id").isNull(), F.concat(F.lit("k"), "cluster_key")).otherwise(
+        F.concat(F.lit("i"), "cluster_key", F.lit(" "), "cluster_id"))
+    filled = (parts.join(ids, link == F.col("_key"), "left")
+              .withColumns({c: F.when(F.coalesce("_is_first", F.lit(True)), F.col(c)).otherwise(
+                  F.when(F.col(c).isNotNull(), F.lit(0))) for c in sums})
+              .withColumn("cluster_id", F.coalesce("cluster_id", "_tid")))
+    measures = CL.key_maxima(totals).withColumnRenamed("cluster_key", "_totals_key")
+    return (join_lists(filled, ROLLUP_KEYS, lists, maxima, sums, sep)
+            .join(measures, F.col("cluster_key") == F.col("_totals_key")).drop("_totals_key"))
 
 
 def reconcile_sources(rollup: DataFrame, roster: DataFrame, how: str = "left") -> DataFrame:

@@ -85,9 +85,10 @@ def load_feed(spark: SparkSession, feed: DataFrame, name: str, fiscal_week: Data
               .withColumn(STATUS, F.when(F.col("reject_reason").isNull(), F.lit(ACCEPTED))
                           .otherwise(F.lit(REJECTED)))
               .drop("_cal_week"))
-    # Rows of one status and week sit together within each task, so each task
-    # writes one file per partition it holds instead of keeping all open.
-    (tagged.sortWithinPartitions(STATUS, "week_id")
+    # Rows of one status and week are brought together, large weeks split and
+    # small ones joined, so that a feed in mixed order does not become a small
+    # file per task and week.
+    (tagged.hint("rebalance", F.col(STATUS), F.col("week_id")).sortWithinPartitions(STATUS, "week_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(STATUS, "week_id").parquet(target))
     written_schema = T.StructType(list(schema.fields) + [T.StructField("reject_reason", T.StringType()),

@@ -24,6 +24,16 @@ def table_path(location: str, name: str) -> str:
     return os.path.join(location, f"{name}.parquet") if "://" not in location else f"{location.rstrip('/')}/{name}.parquet"
 
 
+#: Where the loaders put each feed's accepted rows; other tables are under ``reference``.
+LOADED_FEEDS = {"cluster_week_sale": "cluster_sales", "rep_dashboard": "rep_sales"}
+
+
+def loaded_path(folder: str, name: str) -> str:
+    """Path of table ``name`` among the tables that the loaders wrote to ``folder``."""
+    base = folder.rstrip("/")
+    return f"{base}/{LOADED_FEEDS[name]}/load_status=accepted" if name in LOADED_FEEDS else f"{base}/reference/{name}"
+
+
 def conform(df: DataFrame, schema: T.StructType, name: str = "input") -> DataFrame:
     """Select the declared columns of ``schema`` from ``df``, cast to their types.
 
@@ -55,12 +65,15 @@ def read_input(spark: SparkSession, name: str, location: str) -> DataFrame:
 
     ``name`` is a table name of :data:`crossgrowth.sources.schemas.SCHEMAS`.
     If ``location`` names a catalog table (``catalog:db.table``) it is read
-    with ``spark.table``; otherwise ``location`` is a folder of Parquet tables.
+    with ``spark.table``; ``loaded:folder`` reads the tables that the loaders
+    wrote to a folder; otherwise ``location`` is a folder of Parquet tables.
     """
     if name not in SCHEMAS:
         raise KeyError(f"unknown input {name!r}; expected one of {sorted(SCHEMAS)}")
     if location.startswith("catalog:"):
         raw = spark.table(f"{location[len('catalog:'):]}.{name}" if location != "catalog:" else name)
+    elif location.startswith("loaded:"):
+        raw = spark.read.parquet(loaded_path(location[len("loaded:"):], name))
     else:
         raw = spark.read.parquet(table_path(location, name))
     return conform(raw, SCHEMAS[name], name)

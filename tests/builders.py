@@ -7,6 +7,8 @@ hand.
 
 from __future__ import annotations
 
+from crossgrowth import config as C
+
 import datetime as dt
 from decimal import Decimal
 
@@ -96,3 +98,14 @@ def example_inputs(spark: SparkSession, sales=None, rep_sales=None, dims=None, d
     for name, rows in {**EXAMPLE_DIMS, **(dims or {})}.items():
         frames[name] = frame(spark, name, rows)
     return Inputs(spark, "unused", overrides=frames)
+
+
+def ordered_distinct_list(value, order_key):
+    """Aggregate: distinct values by their smallest order key, joined; stated over whole groups."""
+    from pyspark.sql import functions as F
+
+    value = F.col(value) if isinstance(value, str) else value
+    entries = F.sort_array(F.collect_set(F.when(value.isNotNull(), F.struct(
+        F.col(order_key).isNull().alias("k_null"), F.col(order_key).alias("k"), value.alias("v")))))
+    values = F.array_distinct(F.transform(entries, lambda e: e["v"]))
+    return F.when(F.size(values) > 0, F.array_join(values, C.LIST_SEPARATOR))

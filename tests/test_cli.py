@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import contextlib
 import io
 import os
@@ -25,3 +27,8 @@ def test_run_writes_parquet(spark, data_dir, scratch):
     written = spark.read.parquet(target)
     assert written.columns == ["rep_id", "region_name", "rep_name", "role", "ty", "ly", "growth", "qualified"]
     assert written.count() > 0
+
+
+def test_options_that_a_job_does_not_take_are_refused(tmp_path):
+    with pytest.raises(SystemExit):
+        main(["dedupe_cluster_sales", "--input", str(tmp_path), "--output", str(tmp_path / "out"), "--as-of", "2025-03-31"])

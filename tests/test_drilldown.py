@@ -131,8 +131,9 @@ def test_attach_qualification_is_inner_join_on_rep(stages):
 
 def test_rep_cluster_growth_is_own_ty_minus_ly(stages):
     p, _ = stages
-    rows = dicts(RE.rep_cluster_growth(p.collapsed))
-    collapsed = dicts(p.collapsed)
+    rows = dicts(RE.rep_cluster_growth(p.with_qualification))
+    collapsed = dicts(p.with_qualification)
+    assert len(rows) == p.report.count()
     assert len(rows) == len(collapsed)
     for r in rows:
         assert r["rep_growth"] == r["rep_ty"] - r["rep_ly"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from builders import example_inputs
 from crossgrowth.config import ReportConfig
-from crossgrowth.functions.columns import ordered_distinct_list, starts_with_any
+from crossgrowth.functions.columns import join_lists, list_parts, starts_with_any
 from crossgrowth.plans import jobs
 from crossgrowth.plans.report import ReportPlan
 from crossgrowth.sources.tables import Inputs
@@ -51,8 +51,8 @@ def test_lists_do_not_depend_on_partitioning(spark, data_dir):
     sales = Inputs(spark, os.path.join(data_dir, "sf0.01")).cluster_sales
 
     def lists(df):
-        rows = df.groupBy("cluster_key").agg(
-            ordered_distinct_list("customer_name", "account_id").alias("l")).collect()
+        names = {"l": "customer_name"}
+        rows = join_lists(list_parts(df, ["cluster_key"], names), ["cluster_key"], names).collect()
         return sorted((repr(r[0]), r[1]) for r in rows)
 
     assert lists(sales) == lists(sales.repartition(17, "account_id")) == lists(sales.repartition(3))
@@ -110,3 +110,10 @@ def test_prefix_filter_equals_first_letter_test(spark):
                     F.substring("unit_name", 1, 1).isin("B", "F").alias("q")).collect()
     assert all(r["p"] == r["q"] for r in got)
     assert sum(bool(r["p"]) for r in got) == 5
+
+
+def test_an_empty_account_id_is_an_account(spark):
+    from crossgrowth.operators.analytics import approx_cluster_accounts
+
+    sales = spark.createDataFrame([(1, 2, ""), (1, 2, "x")], "cluster_key long, unit_id int, account_id string")
+    assert approx_cluster_accounts(sales).first().accounts == 2

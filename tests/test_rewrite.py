@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter
 
 import pytest
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 import oracle
 from crossgrowth import config as C
-from crossgrowth.functions.columns import col_volume, ordered_distinct_list, sum_if
+from crossgrowth.functions.columns import join_lists, list_parts, col_volume, sum_if
 from crossgrowth.operators import clusters as CL
 from crossgrowth.operators import reps as RP
 from crossgrowth.plans import jobs
+from builders import ordered_distinct_list
 
 
 def literal_rollup(p):
@@ -24,7 +26,9 @@ def literal_rollup(p):
     totals = p.totals.withColumnRenamed("cluster_key", "t_key").withColumnRenamed("cluster_id", "t_id")
     joined = attributed.join(totals, F.col("cluster_key") == F.col("t_key"), "right")
     by_key = Window.partitionBy("t_key")
-    spread = joined.withColumns({m: F.max(m).over(by_key) for m in CL.MEASURES})
+    # A sale meets every totals row of its key, but its volume counts at one of them.
+    once = F.col("t_id").eqNullSafe(F.min("t_id").over(by_key))
+    spread = joined.withColumns({m: F.max(m).over(by_key) for m in CL.MEASURES} | {"once": once})
     scoped = spread.filter(
         (F.col("unit_id").isin(list(C.REPORTED_UNITS)) & F.col("account_type").isin(list(C.LOCAL_ACCOUNT_TYPES)))
         | F.col("cluster_key").isNull())
@@ -37,8 +41,8 @@ def literal_rollup(p):
                  ordered_distinct_list("account_id", "account_id").alias("account_ids"),
                  ordered_distinct_list("account_type", "account_id").alias("account_types"),
                  ordered_distinct_list(F.upper("customer_name"), "account_id").alias("customer_names"),
-                 sum_if(F.col("period") == F.lit("TY"), F.col("volume")).alias("rep_ty"),
-                 sum_if(F.col("period") == F.lit("LY"), F.col("volume")).alias("rep_ly"),
+                 sum_if(F.col("once") & (F.col("period") == F.lit("TY")), F.col("volume")).alias("rep_ty"),
+                 sum_if(F.col("once") & (F.col("period") == F.lit("LY")), F.col("volume")).alias("rep_ly"),
                  *[F.max(m).alias(m) for m in CL.MEASURES]))
 
 
@@ -55,3 +59,26 @@ def test_rollup_equals_row_level_chain(spark, data_dir, folder):
     a, b = Counter(oracle.rows_of(got)), Counter(oracle.rows_of(expected))
     assert a == b, (list((a - b).elements())[:3], list((b - a).elements())[:3])
     assert sum(a.values()) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_rep_volume_equals_the_summed_sales(spark, data_dir, folder):
+    """Also for the keys with two cluster ids, where a sale must not count twice."""
+    p = jobs.plan(spark, os.path.join(data_dir, folder))
+    sales = (p.attributed.filter("rep_id IS NOT NULL AND cluster_key IS NOT NULL AND period = 'TY'")
+             .groupBy("cluster_key", "rep_id").agg(F.sum("volume").alias("v")))
+    expected = {(r.cluster_key, r.rep_id): r.v or 0 for r in sales.collect()}
+    got = {(r.cluster_key, r.rep_id): r.v for r in
+           p.rollup.groupBy("cluster_key", "rep_id").agg(F.sum("rep_ty").alias("v")).collect() if r.v}
+    assert got == {k: v for k, v in expected.items() if v}
+    two = p.totals.groupBy("cluster_key").count().filter("count > 1 AND cluster_key IS NOT NULL").collect()
+    assert {r.cluster_key for r in two} & {k for k, _ in got}
+
+
+def test_lists_of_a_large_group_take_seconds(spark):
+    n = 50_000
+    sales = spark.range(n).selectExpr("1 AS k", "lpad(id, 6, '0') AS account_id", "concat('c', id) AS name")
+    start = time.monotonic()
+    lists = {"accounts": "account_id", "names": "name"}
+    row = join_lists(list_parts(sales, ["k"], lists), ["k"], lists).first()
+    assert row.names.count("c") == n and time.monotonic() - start < 20
