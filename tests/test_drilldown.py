@@ -133,7 +133,12 @@ def test_rep_cluster_growth_is_own_ty_minus_ly(stages):
     p, _ = stages
     rows = dicts(RE.rep_cluster_growth(p.with_qualification))
     collapsed = dicts(p.with_qualification)
-    assert len(rows) == p.report.count()
+    # A region with two markets doubles the report's rows, so places are compared.
+
+    def place(r):
+        return r["unit"], r["region_id"], r["cluster_id"], r["rep_id"]
+
+    assert {place(r) for r in rows} == {place(r) for r in dicts(p.report)}
     assert len(rows) == len(collapsed)
     for r in rows:
         assert r["rep_growth"] == r["rep_ty"] - r["rep_ly"]
