@@ -107,16 +107,15 @@ def current_employees(employee: DataFrame) -> DataFrame:
 def lookup_current_employee(rep_sales: DataFrame, employee: DataFrame) -> DataFrame:
     """Current employee number of each rep id seen on the dashboard.
 
-    One row per distinct non-NULL dashboard rep id and matching current
-    employee row, compared exactly (case-sensitive), with the id shown
-    upper-cased.  A rep with two current rows gets two rows; with none, one
-    row with a NULL number.
+    One row per distinct upper-cased dashboard rep id and current employee row
+    with exactly that id.  A rep with two current rows gets two rows; with
+    none, one row with a NULL number.
     """
-    ids = rep_sales.select("rep_id").where(F.col("rep_id").isNotNull()).distinct()
+    ids = rep_sales.select(F.upper("rep_id").alias("rep_id")).where(F.col("rep_id").isNotNull()).distinct()
     emp = current_employees(employee).select(
         F.col("rep_id").alias("_emp_id"), "employee_number")
     return (ids.join(emp, F.col("rep_id") == F.col("_emp_id"), "left")
-            .select(F.upper("rep_id").alias("rep_id"), "employee_number"))
+            .select("rep_id", "employee_number"))
 
 
 def attach_qualification(report_rows: DataFrame, qualification: DataFrame) -> DataFrame:
@@ -155,18 +154,18 @@ def reps_not_sharing(spark: SparkSession, qualification: DataFrame, report: Data
 # DuckDB statements of these operators, over the inputs registered under their
 # names.  Spark upper-cases with full Unicode case mapping (sharp s becomes
 # 'SS'); DuckDB keeps one letter, so the statements spell that mapping out.
-_ELIGIBLE_FILTER_SQL = """
+ELIGIBLE_FILTER_SQL = """
     r.job_code IS NOT NULL AND r.role = 'SC' AND substr(r.unit_name, 1, 1) IN ('B', 'F')
 """
 
 ELIGIBLE_REP_SALES_SQL = WINDOW_CTES_SQL + f"""
 SELECT r.*, w.period FROM rep_dashboard r JOIN win w ON r.week_id = w.week_id
-WHERE {_ELIGIBLE_FILTER_SQL}
+WHERE {ELIGIBLE_FILTER_SQL}
 """
 
 REP_QUALIFICATION_SQL = WINDOW_CTES_SQL + f""", el AS (
     SELECT r.*, w.period FROM rep_dashboard r JOIN win w ON r.week_id = w.week_id
-    WHERE {_ELIGIBLE_FILTER_SQL}
+    WHERE {ELIGIBLE_FILTER_SQL}
 ), g AS (
     SELECT rep_id, MAX(region_name) AS region_name, MAX(rep_name) AS rep_name, MAX(role) AS role,
            SUM(CASE WHEN period = 'TY' THEN quantity ELSE 0 END) AS ty,
@@ -186,7 +185,7 @@ ATTRIBUTE_REPS_SQL = WINDOW_CTES_SQL + f""", ws AS (
     SELECT s.*, w.period FROM cluster_week_sale s JOIN win w ON s.week_id = w.week_id
 ), e AS (
     SELECT DISTINCT r.account_id, r.week_id, r.rep_id, r.rep_name
-    FROM rep_dashboard r JOIN win w ON r.week_id = w.week_id WHERE {_ELIGIBLE_FILTER_SQL}
+    FROM rep_dashboard r JOIN win w ON r.week_id = w.week_id WHERE {ELIGIBLE_FILTER_SQL}
 ), a AS (SELECT DISTINCT account_id, rep_id, rep_name FROM account_rep
 ), t AS (SELECT DISTINCT account_id, rep_id, territory_name FROM territory_map)
 SELECT s.unit_name, s.unit_id, s.region_id, s.account_id, s.cluster_id, s.cluster_key, s.account_type,
@@ -201,7 +200,7 @@ LEFT JOIN t ON s.account_id = t.account_id AND s.unit_id IN (2, 3)
 """
 
 LOOKUP_CURRENT_EMPLOYEE_SQL = """
-WITH ids AS (SELECT DISTINCT rep_id FROM rep_dashboard WHERE rep_id IS NOT NULL),
+WITH ids AS (SELECT DISTINCT upper(replace(rep_id, 'ß', 'SS')) AS rep_id FROM rep_dashboard WHERE rep_id IS NOT NULL),
 emp AS (SELECT rep_id, employee_number FROM employee_version WHERE current_flag = 'Y' AND rep_id <> '')
-SELECT upper(replace(ids.rep_id, 'ß', 'SS')) AS rep_id, emp.employee_number FROM ids LEFT JOIN emp ON ids.rep_id = emp.rep_id
+SELECT ids.rep_id, emp.employee_number FROM ids LEFT JOIN emp ON ids.rep_id = emp.rep_id
 """

@@ -23,6 +23,7 @@ from crossgrowth.operators import graph as GR
 from crossgrowth.operators import quality as QU
 from crossgrowth.operators import reps as RP
 from crossgrowth.operators import roster as RO
+from crossgrowth.operators import trends as TR
 from crossgrowth.plans import report as RE
 from crossgrowth.sources.schemas import SCHEMAS
 from crossgrowth.sources.tables import Inputs
@@ -222,6 +223,30 @@ def weekly_rep_qualification_history(spark: SparkSession, location: str) -> Data
     return AN.weekly_rep_qualification_history(i.rep_sales, i.days, i.weeks)
 
 
+def cluster_share_of_wallet(spark: SparkSession, location: str, config: ReportConfig | None = None,
+                            as_of=None) -> DataFrame:
+    """Per cluster, each unit's share of the volume this and last year, to rank cross-selling targets."""
+    return TR.cluster_share_of_wallet(plan(spark, location, config, as_of).window_sales)
+
+
+def trailing_year_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Per month, cluster and unit, the trailing year's volume against the year before, free of season."""
+    i = Inputs(spark, location)
+    return TR.trailing_year_trend(i.cluster_sales, i.days)
+
+
+def rep_growth_by_account_change(spark: SparkSession, location: str, config: ReportConfig | None = None,
+                                 as_of=None) -> DataFrame:
+    """Each rep's growth from accounts kept, won, lost and reassigned, to tell earned growth."""
+    return TR.rep_growth_by_account_change(plan(spark, location, config, as_of).eligible)
+
+
+def rep_qualification_settled(spark: SparkSession, location: str, config: ReportConfig | None = None,
+                              as_of=None) -> DataFrame:
+    """Since which load each rep's qualification has stood, so that incentives use settled figures."""
+    return TR.rep_qualification_settled(plan(spark, location, config, as_of).eligible)
+
+
 # Roster ----------------------------------------------------------------------
 
 def clean_customer_names(spark: SparkSession, location: str) -> DataFrame:
