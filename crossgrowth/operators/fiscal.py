@@ -257,20 +257,8 @@ def yoy_week_window_by_key(fact: DataFrame, window: ComparisonWindow) -> DataFra
                        & (F.col("week_id") % 100).between(window.start_week, window.end_week))
 
 
-# DuckDB statements of the calendar operators, over tables registered under
-# their input names.  {as_of}, {start} and {end} are filled per run.
-PARTNERS_SQL = """
-    JOIN fiscal_day lw ON lw.day = d.day - 7
-    JOIN fiscal_day nw ON nw.day = d.day + 7
-    JOIN fiscal_day b2 ON b2.day = CAST(d.day - INTERVAL 2 YEAR AS DATE)
-"""
-
-CALENDAR_OFFSETS_SQL = f"""
-SELECT d.day, lw.week_id AS last_week_id, lw.week AS last_week, lw.week_of_month AS last_week_of_month,
-       nw.week AS next_week, nw.fiscal_year AS next_week_year, b2.day AS back2_day, b2.month_id AS back2_month_id
-FROM fiscal_day d {PARTNERS_SQL}
-"""
-
+# DuckDB statements, over tables registered under their input names.  {as_of},
+# {start} and {end} are filled per run.
 FISCAL_POSITION_SQL = """
 SELECT *, week * 10 + weekday AS position_key, CAST(weekday - 1 AS DECIMAL(18,0)) AS elapsed_days
 FROM fiscal_day
@@ -285,54 +273,20 @@ SELECT day,
 FROM fiscal_day
 """
 
-ROLLING_PERIOD_BOUNDS_SQL = f"""
-SELECT d.day,
-       CAST(((d.fiscal_year * 12 + d.month - 12) // 12) * 100 + (d.fiscal_year * 12 + d.month - 12) % 12 + 1 AS INT) AS trailing12_start,
-       CAST(((d.fiscal_year * 12 + d.month - 24) // 12) * 100 + (d.fiscal_year * 12 + d.month - 24) % 12 + 1 AS INT) AS trailing24_start,
-       b2.month_id AS back2_month_id,
-       CASE WHEN b2.month = 1 THEN (b2.fiscal_year - 1) * 100 + 12 ELSE b2.month_id - 1 END AS back2_prev_month_id
-FROM fiscal_day d {PARTNERS_SQL}
-"""
-
-COMPARABLE_WEEKS_SQL = f"""
-SELECT d.day, LEAST(nw.week, 52) AS next_week_capped,
-       (d.fiscal_year - 1) * 100 + LEAST(nw.week, 52) AS ly_next_week_id,
-       (nw.fiscal_year - 2) * 100 + LEAST(nw.week, 52) AS ly2_next_week_id
-FROM fiscal_day d {PARTNERS_SQL}
-"""
-
-FISCAL_CONTEXT_SQL = f"""
-SELECT d.day AS as_of, d.fiscal_year, d.fiscal_year - 1 AS prior_fiscal_year, d.quarter_id, d.quarter,
-       d.month_id, d.month, d.week_id, d.week, d.week_of_month, d.day_of_year, d.weekday,
-       d.week * 10 + d.weekday AS position_key, CAST(d.weekday - 1 AS DECIMAL(18,0)) AS elapsed_days,
-       lw.week_id AS last_week_id, lw.week AS last_week, lw.week_of_month AS last_week_of_month,
-       CASE WHEN d.quarter = 1 THEN 4 ELSE d.quarter - 1 END AS prev_quarter,
-       CASE WHEN d.quarter = 1 THEN (d.fiscal_year - 1) * 100 + 4 ELSE d.fiscal_year * 100 + d.quarter - 1 END AS prev_quarter_id,
-       CASE WHEN d.month = 1 THEN 12 ELSE d.month - 1 END AS prev_month,
-       CASE WHEN d.month = 1 THEN (d.fiscal_year - 1) * 100 + 12 ELSE d.fiscal_year * 100 + d.month - 1 END AS prev_month_id,
-       CAST(((d.fiscal_year * 12 + d.month - 12) // 12) * 100 + (d.fiscal_year * 12 + d.month - 12) % 12 + 1 AS INT) AS trailing12_start,
-       CAST(((d.fiscal_year * 12 + d.month - 24) // 12) * 100 + (d.fiscal_year * 12 + d.month - 24) % 12 + 1 AS INT) AS trailing24_start,
-       b2.month_id AS back2_month_id,
-       CASE WHEN b2.month = 1 THEN (b2.fiscal_year - 1) * 100 + 12 ELSE b2.month_id - 1 END AS back2_prev_month_id,
-       LEAST(nw.week, 52) AS next_week_capped,
-       (d.fiscal_year - 1) * 100 + LEAST(nw.week, 52) AS ly_next_week_id,
-       (nw.fiscal_year - 2) * 100 + LEAST(nw.week, 52) AS ly2_next_week_id
-FROM fiscal_day d {PARTNERS_SQL}
-WHERE d.day = DATE '{{as_of}}'
-"""
-
 # Common table expressions of the comparison window, prefixed to the
-# statements of every operator that reads window weeks.
-WINDOW_CTES_SQL = f"""
+# statements of every operator that reads window weeks.  An as-of day without
+# all three partner days has no window.
+WINDOW_CTES_SQL = """
 WITH ctx AS (
-    SELECT d.fiscal_year AS y, d.week AS cur_week
-    FROM fiscal_day d {PARTNERS_SQL}
-    WHERE d.day = DATE '{{as_of}}'
+    SELECT fiscal_year AS y, week AS cur_week FROM fiscal_day
+    WHERE day = DATE '{as_of}' AND (
+        SELECT count(*) FROM fiscal_day
+        WHERE day IN (DATE '{as_of}' - 7, DATE '{as_of}' + 7, CAST(DATE '{as_of}' - INTERVAL 2 YEAR AS DATE))) = 3
 ), win AS (
     SELECT w.week_id, w.fiscal_year, w.week, CASE WHEN w.fiscal_year = c.y THEN 'TY' ELSE 'LY' END AS period
     FROM fiscal_week w JOIN ctx c ON w.fiscal_year IN (c.y, c.y - 1)
-    WHERE w.week BETWEEN (CASE WHEN {{start}} = 0 THEN 1 ELSE {{start}} END)
-                     AND (CASE WHEN {{end}} = 0 THEN c.cur_week ELSE {{end}} END)
+    WHERE w.week BETWEEN (CASE WHEN {start} = 0 THEN 1 ELSE {start} END)
+                     AND (CASE WHEN {end} = 0 THEN c.cur_week ELSE {end} END)
 )
 """
 

@@ -53,15 +53,6 @@ def input_profile(tables: dict[str, DataFrame]) -> DataFrame:
         F.count("v").alias("distinct_values"))
 
 
-def calendar_flags(profile: DataFrame) -> DataFrame:
-    """Calendars whose key column is not unique (or has NULLs), from a profile."""
-    cond = F.lit(False)
-    for table, key in CALENDAR_KEYS.items():
-        cond = cond | ((F.col("table_name") == table) & (F.col("column_name") == key))
-    return (profile.filter(cond & ((F.col("distinct_values") != F.col("rows")) | (F.col("nulls") > 0)))
-            .select("table_name", "column_name", "rows", "distinct_values"))
-
-
 def cluster_key_id_conflicts(cluster_sales: DataFrame) -> DataFrame:
     """Cluster keys seen with two or more cluster ids (NULL counted as an id)."""
     per_id = (cluster_sales.filter(F.col("cluster_key").isNotNull())

@@ -136,8 +136,8 @@ def reps_not_sharing(spark: SparkSession, qualification: DataFrame, report: Data
     ``NOT IN`` semantics: when the report is empty every rep is kept, a NULL
     qualification rep id included; otherwise a NULL id is dropped, and a NULL
     report id would drop every rep.  Written as an equality anti join, which
-    the planner runs as a hash or sort-merge join by size, plus two one-row
-    counts of the report's ids, instead of a null-aware anti join, which
+    the planner runs as a hash or sort-merge join by size, plus one one-row
+    count of the report's ids, instead of a null-aware anti join, which
     needs the report's ids broadcast and otherwise compares every pair.
     """
     return spark.sql(
@@ -146,8 +146,8 @@ def reps_not_sharing(spark: SparkSession, qualification: DataFrame, report: Data
                ty, ly, growth, qualified
         FROM {q} q
         WHERE NOT EXISTS (SELECT 1 FROM {r} r WHERE r.rep_id = q.rep_id)
-          AND ((SELECT count(*) FROM {r}) = 0
-               OR (q.rep_id IS NOT NULL AND (SELECT count(*) FROM {r} WHERE rep_id IS NULL) = 0))
+          AND (SELECT CASE WHEN count(*) = 0 THEN 'all' WHEN count(*) = count(rep_id) THEN 'known' END FROM {r})
+              IN ('all', CASE WHEN q.rep_id IS NOT NULL THEN 'known' END)
         """, q=qualification, r=report.select("rep_id"))
 
 

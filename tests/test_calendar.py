@@ -53,6 +53,35 @@ def test_sample_calendar_examples(spark, data_dir):
                      dt.date(2026, 12, 28): (202501, 202501)}
 
 
+def _months_back(month_id: int, n: int) -> int:
+    for _ in range(n):
+        month_id -= 1 if month_id % 100 > 1 else 89
+    return month_id
+
+
+def test_every_sample_day_against_its_partners(spark, data_dir):
+    days = read_input(spark, "fiscal_day", os.path.join(data_dir, "sf0.001"))
+    by_day = {r["day"]: r for r in days.collect()}
+    offsets, bounds, comparable = set(), set(), set()
+    for day, d in by_day.items():
+        before, after = by_day.get(day - dt.timedelta(7)), by_day.get(day + dt.timedelta(7))
+        leap = (day.month, day.day) == (2, 29)
+        back = by_day.get(day.replace(year=day.year - 2, day=28 if leap else day.day))
+        if not (before and after and back):
+            continue
+        offsets.add((day, before["week_id"], before["week"], before["week_of_month"], after["week"],
+                     after["fiscal_year"], back["day"], back["month_id"]))
+        bounds.add((day, _months_back(d["month_id"], 11), _months_back(d["month_id"], 23), back["month_id"],
+                    _months_back(back["month_id"], 1)))
+        week = min(after["week"], 52)
+        comparable.add((day, week, (d["fiscal_year"] - 1) * 100 + week, (after["fiscal_year"] - 2) * 100 + week))
+    assert len(offsets) > 2000
+    for job, expected in ((FI.calendar_offsets, offsets), (FI.rolling_period_bounds, bounds),
+                          (FI.comparable_weeks, comparable)):
+        rows = [tuple(r) for r in job(days).collect()]
+        assert len(rows) == len(expected) and set(rows) == expected
+
+
 def test_window_resolution(spark):
     days, weeks = calendars(spark)
     w = FI.resolve_window(days, weeks, dt.date(2000, 4, 3), 9, 13)

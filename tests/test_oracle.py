@@ -23,12 +23,8 @@ from crossgrowth.streaming import jobs as stream_jobs
 P = jobs.sql_parameters()
 
 CASES = {
-    "calendar_offsets": (jobs.calendar_offsets, FI.CALENDAR_OFFSETS_SQL),
     "fiscal_position": (jobs.fiscal_position, FI.FISCAL_POSITION_SQL),
     "previous_periods": (jobs.previous_periods, FI.PREVIOUS_PERIODS_SQL),
-    "rolling_period_bounds": (jobs.rolling_period_bounds, FI.ROLLING_PERIOD_BOUNDS_SQL),
-    "comparable_weeks": (jobs.comparable_weeks, FI.COMPARABLE_WEEKS_SQL),
-    "fiscal_context": (jobs.fiscal_context, FI.FISCAL_CONTEXT_SQL.format(**P)),
     "report_week_window": (jobs.report_week_window, FI.REPORT_WEEK_WINDOW_SQL.format(**P)),
     "yoy_week_window": (jobs.yoy_week_window, FI.YOY_WEEK_WINDOW_SQL.format(**P)),
     "yoy_week_window_by_key": (jobs.yoy_week_window_by_key, FI.YOY_WEEK_WINDOW_BY_KEY_SQL.format(**P)),
