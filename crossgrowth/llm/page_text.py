@@ -86,7 +86,8 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             skipping -= other
         del stack[n:]
 
-    for m in _TOKENS.finditer(page):
+    # The added sign ends a tag left open at the page's end, which every earlier "<" would else search for anew.
+    for m in _TOKENS.finditer(f"{page}>"):
         text_to(m.start())
         done = m.end()
         if not m["tag"]:
