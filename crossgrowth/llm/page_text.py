@@ -6,8 +6,11 @@ have short ones, or links only.  Text length and punctuation are therefore
 summed per path, smoothed over neighbouring pieces in page order, and fused
 over the paths of one container, so that a short paragraph or a heading shares
 the fate of the paragraphs around it.  Containers that reach a share of the
-page's best score are its main text.  Elements that a page itself marks as
-something else (navigation, forms, adverts, comments) are left out beforehand.
+page's best score are its main text.  Elements that are something else by their
+tag (navigation, forms) or hidden are left out beforehand.  So are those that only
+their names mark as something else (adverts, comments), unless they hold the
+page's article or most of its text: a name may also speak of the layout around
+an article.  The text of such an element counts less.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from crossgrowth.llm.tables import read_table
 THRESHOLD = 0.3
 #: Share of links from which a block outside an article element counts as a list of links.
 LINKS = 0.8
+#: What text counts inside an element that stays in spite of its name.
+NAMED = 0.2
 
 #: Elements that never hold article text.
 OTHER_ELEMENTS = frozenset(
@@ -62,27 +67,55 @@ _PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile("[.,;:!?…。，、！？；：]")
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """``(path, text, characters inside links)`` of each block of text outside marked elements."""
-    blocks, stack, pieces = [], [], []
-    linked = in_link = skipping = done = 0
+class _Marks:
+    """Elements named as something else and article elements, each with the innermost one around it."""
+
+    def __init__(self) -> None:
+        self.around, self.named, self.size = [0], [False], [0]
+
+    def add(self, around: int, named: bool) -> int:
+        self.around.append(around)
+        self.named.append(named)
+        self.size.append(0)
+        return len(self.around) - 1
+
+    def weights(self) -> list[float]:
+        """What text directly inside each element counts: 0 if it is left out, less than 1 if only its name speaks
+        against it."""
+        for i in range(len(self.size) - 1, 0, -1):
+            self.size[self.around[i]] += self.size[i]
+        holds = {0}
+        article = max((i for i in range(1, len(self.size)) if self.size[i] and not self.named[i]), key=self.size.__getitem__, default=0)
+        while article:
+            holds.add(article)
+            article = self.around[article]
+        weights = [1.0]
+        for i in range(1, len(self.size)):
+            outer = weights[self.around[i]]
+            stays = not self.named[i] or i in holds or 2 * self.size[i] > self.size[0]
+            weights.append(0.0 if not stays else min(outer, NAMED) if self.named[i] else outer)
+        return weights
+
+
+def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int, float]]:
+    """``(path, text, characters inside links, weight)`` of each block of text that is not left out."""
+    blocks, stack, pieces, marks = [], [], [], _Marks()
+    in_link = skipping = done = 0
 
     def text_to(end: int) -> None:
-        nonlocal linked
         if end > done and not skipping:
-            pieces.append(page[done:end])
-            linked += in_link and end - done
+            piece, mark = page[done:end], stack[-1][2] if stack else 0
+            pieces.append((piece, in_link and end - done, mark))
+            marks.size[mark] += 0 if in_link else len(piece.strip())
 
     def close_block() -> None:
-        nonlocal linked
-        if pieces and (text := " ".join(html.unescape("".join(pieces)).split())):
-            blocks.append((tuple(name for name, _ in stack), text, linked))
+        if pieces:
+            blocks.append((tuple(name for name, _, _ in stack), pieces.copy()))
         pieces.clear()
-        linked = 0
 
     def pop(n: int) -> None:
         nonlocal skipping
-        for _, other in stack[n:]:
+        for _, other, _ in stack[n:]:
             skipping -= other
         del stack[n:]
 
@@ -97,11 +130,11 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             if tag == "a":
                 in_link = not m["end"]
             elif tag == "br" and not skipping:
-                pieces.append(" ")
+                pieces.append((" ", 0, stack[-1][2] if stack else 0))
             opened = bool(stack) and stack[-1][0] == f"~{tag}"
             if not opened and (m["end"] or tag in VOID or not _is_other(m["attributes"])):
                 continue
-            tag = f"~{tag}"  # a marked inline element is left out with all it holds
+            tag = f"~{tag}"  # a marked inline element is judged with all it holds
         else:
             close_block()
         if m["end"]:
@@ -118,22 +151,37 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             elif name in _SCOPES:
                 break
         if tag not in VOID:
-            other = tag[0] == "~" or tag in OTHER_ELEMENTS or tag not in ("html", "body") and _is_other(m["attributes"])
+            other = tag in OTHER_ELEMENTS or tag not in ("html", "body") and _is_hidden(m["attributes"])
+            mark, named = stack[-1][2] if stack else 0, tag not in ("html", "body") and _is_named(m["attributes"])
+            if not other and not skipping and (named or (tag,) in _WHOLE):
+                mark = marks.add(mark, named)
             names = _NAMED.search(m["attributes"]) if tag[0] != "~" else None
-            stack.append((f"{tag}.{names[1] or names[2] or names[3]}" if names else tag, other))
+            stack.append((f"{tag}.{names[1] or names[2] or names[3]}" if names else tag, other, mark))
             skipping += other
     text_to(len(page))
     close_block()
-    return blocks
+    weights, found = marks.weights(), []
+    for path, parts in blocks:
+        parts = [p for p in parts if weights[p[2]]]
+        if text := " ".join(html.unescape("".join(p[0] for p in parts)).split()):
+            found.append((path, text, sum(p[1] for p in parts), max(weights[p[2]] for p in parts)))
+    return found
+
+
+def _is_hidden(attributes: str) -> bool:
+    """Whether an element's attributes hide it."""
+    return bool(attributes and _HIDDEN.search(attributes))
+
+
+def _is_named(attributes: str) -> bool:
+    """Whether an element's names mark it as something else than the article."""
+    return bool(attributes) and any(part.lower() in OTHER_NAMES for m in _NAMED.finditer(attributes)
+                                    for part in _PARTS.findall(m[1] or m[2] or m[3] or ""))
 
 
 def _is_other(attributes: str) -> bool:
-    """Whether an element's attributes mark it as hidden or as something else than the article."""
-    if not attributes:
-        return False
-    return bool(_HIDDEN.search(attributes)) or any(
-        part.lower() in OTHER_NAMES for m in _NAMED.finditer(attributes)
-        for part in _PARTS.findall(m[1] or m[2] or m[3] or ""))
+    """Whether an element's attributes hide it or name it as something else than the article."""
+    return _is_hidden(attributes) or _is_named(attributes)
 
 
 def _container(path: tuple[str, ...]) -> tuple[str, ...]:
@@ -150,18 +198,18 @@ def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
     """The blocks of main text in page order, joined by line feeds; empty if there are none."""
     blocks = text_blocks(page or "")
     paths = defaultdict(lambda: [0, 0, 0])
-    for path, text, linked in blocks:
+    for path, text, linked, _ in blocks:
         total = paths[path]
         total[0] += max(0, len(text) - linked)
         total[1] += len(_PUNCTUATION.findall(text))
         total[2] += 1
-    ratio = [paths[p][0] / paths[p][2] * (1 + paths[p][1] / paths[p][2]) for p, _, _ in blocks]
+    ratio = [paths[p][0] / paths[p][2] * (1 + paths[p][1] / paths[p][2]) for p, _, _, _ in blocks]
     smooth = [(a + 2 * b + c) / 4 for a, b, c in zip(ratio[:1] + ratio[:-1], ratio, ratio[1:] + ratio[-1:])]
     fused = defaultdict(float)
-    for (path, _, _), own, around in zip(blocks, ratio, smooth):
-        fused[_container(path)] += (own * around) ** 0.5
+    for (path, _, _, weight), own, around in zip(blocks, ratio, smooth):
+        fused[_container(path)] += weight * (own * around) ** 0.5
     least = threshold * max(fused.values(), default=0.0)
-    return "\n".join(text for path, text, linked in blocks
+    return "\n".join(text for path, text, linked, _ in blocks
                      if fused[_container(path)] >= least
                      and (linked < LINKS * len(text) or _container(path) in _WHOLE))
 

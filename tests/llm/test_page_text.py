@@ -26,6 +26,13 @@ LONG = "A first sentence, long enough to be one. And a second sentence follows i
     (f"<body><div><a href=/a>Link one</a> <a href=/b>Link two</a></div><div><p>{LONG}</p></div></body>", LONG),
     ("<p>5 < 6 and a<b</p>", "5 < 6 and a"),
     ("<nav>only a menu</nav>", ""),
+    (f"<div class='content has-sidebar'><article><p>{LONG}</p><p>{LONG}</p></article>"
+     f"<div class='sidebar'><p>{LONG}</p></div></div>", f"{LONG}\n{LONG}"),
+    (f"<div class='elementor-widget-theme-post-content'><p>{LONG}</p><p>{LONG}</p></div><div>Imprint</div>",
+     f"{LONG}\n{LONG}"),
+    (f"<div><span class='widget'>{LONG}</span></div>", LONG),
+    (f"<article><p>{LONG}</p><p>{LONG}</p></article><div class='related'><article><p>{LONG}</p></article></div>",
+     f"{LONG}\n{LONG}"),
 ])
 def test_pages(page, text):
     assert PT.main_text(page) == text
