@@ -49,7 +49,9 @@ _REWRITES = re.compile(
     r"|(?P<dot>\s{0,3}[\[({<]\s{0,3}(?:dot|\.)\s{0,3}[\])}>]\s{0,3}|(?<=\w)\s{1,3}dot\s{1,3}(?=\w))", re.I)
 _FOREIGN = re.compile(r"[^\x00-ſ]|[\u00a0\u00ad]")
 _SPELLED_ONLY = re.compile(_SPELLED, re.I)
-_AT = re.compile(r"[\[({<]\s{0,3}(?:at|@|dot)\s{0,3}[\])}>]|\s(?:dot|@)\s", re.I)
+#: What every rewriting of an "at" or a "dot" holds.
+_AT = re.compile(r"[\[({<]\s{0,3}(?:at|@|dot|\.)\s{0,3}[\])}>]|\s(?:dot|@)\s|\sat\s{1,3}[\w-]++\s{0,3}\.\s{0,3}\w",
+                 re.I)
 
 
 class _ToAscii(dict):
