@@ -3,13 +3,15 @@
 Two kinds of evidence are reported.  A *phrase* is a run of words such as
 "under the mit license".  A *template* is the wording of a whole notice; a line
 of text carries its label when it contains at least the threshold share of the
-template's distinct words, in any order.
+template's distinct words, in any order.  So does a run of as many words as the
+template has, wherever the text's lines are broken.
 
 Lines and templates are joined exactly but without comparing every pair.  Words
 are ordered by how many documents hold them, rarest first.  To reach the
 threshold a line must hold one of the template's first, rarest words (prefix
 filter), have enough words (length filter), and have enough words left after
-the shared one (positional filter).  Only lines that pass are counted in full.
+the shared one (positional filter).  Only lines that pass are counted in full,
+and runs of words only for templates whose words the whole text holds.
 """
 
 from __future__ import annotations
@@ -63,7 +65,7 @@ class TemplateIndex:
     def __init__(self, templates: list[tuple[str, str]], counts: dict[bytes, int], threshold: float) -> None:
         order = sorted({w for _, t in templates for w in to_words(t)}, key=lambda w: (counts.get(w, 0), w))
         self.rank = {w: r for r, w in enumerate(order)}
-        self.templates = []
+        self.templates, self.lengths = [], []
         self.by_word = defaultdict(list)
         for label, text in templates:
             words = sorted(set(to_words(text)), key=self.rank.get)
@@ -71,22 +73,53 @@ class TemplateIndex:
             for position, w in enumerate(words[:len(words) - need + 1]):
                 self.by_word[w].append((len(self.templates), position))
             self.templates.append((label, frozenset(words), need))
+            self.lengths.append(len(to_words(text)))
 
-    def matches(self, line: set[bytes]) -> dict[str, float]:
-        """Labels whose templates the line's words contain, with the containment."""
+    def contained(self, line: set[bytes]) -> dict[int, int]:
+        """Numbers of the templates of which the words hold enough, with how many they hold."""
         known = sorted(line & self.rank.keys(), key=self.rank.get)
         found, seen = {}, set()
         for at, word in enumerate(known):
             for number, position in self.by_word.get(word, ()):
-                label, words, need = self.templates[number]
+                _, words, need = self.templates[number]
                 if number in seen or min(len(words) - position, len(known) - at) < need:
                     continue
                 seen.add(number)
                 shared = len(words & line)
                 if shared >= need:
-                    found[label] = max(found.get(label, 0.0), shared / len(words))
+                    found[number] = shared
         return found
 
+    def matches(self, text: bytes) -> dict[str, float]:
+        """Labels whose templates a line or a run of words contains, with the largest containment."""
+        words = to_words(text)
+        possible = self.contained(set(words))
+        if not possible:
+            return {}
+        best = {number: most_in_run(words, self.templates[number][1], self.lengths[number]) for number in possible}
+        for line in text.split(b"\n"):
+            for number, shared in self.contained(set(to_words(line))).items():
+                best[number] = max(best[number], shared)
+        found = {}
+        for number, shared in best.items():
+            label, wanted, need = self.templates[number]
+            if shared >= need:
+                found[label] = max(found.get(label, 0.0), shared / len(wanted))
+        return found
+
+
+def most_in_run(words: list[bytes], wanted: frozenset[bytes], length: int) -> int:
+    """The most distinct wanted words in any run of ``length`` words."""
+    inside, most = {}, 0
+    for at, word in enumerate(words):
+        if word in wanted:
+            inside.pop(word, None)
+            inside[word] = at  # ordered by last place
+            while inside[first := next(iter(inside))] <= at - length:
+                del inside[first]
+            most = max(most, len(inside))
+    return most
+
 
 def phrase_places(words: list[bytes], phrases: dict[tuple[bytes, ...], str]) -> list[tuple[int, str]]:
     """Every place where a phrase's words stand one after the other, with its label."""
@@ -138,9 +171,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
         base = {label for _, label in places}
         found = {}
         if not index.by_word.keys().isdisjoint(words):
-            for line in text.encode("utf-8", "surrogatepass").split(b"\n"):
-                for label, share in index.matches(set(to_words(line))).items():
-                    found[label] = max(found.get(label, 0.0), share)
+            found = index.matches(text.encode("utf-8", "surrogatepass"))
         starts = [s for s, _ in places]
         return (len(words), len(places), min(starts, default=None), max(starts, default=None),
                 ",".join(sorted(base)), ",".join(sorted(base | found.keys())),

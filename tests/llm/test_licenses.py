@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 
 from pyspark.sql import functions as F
 
@@ -44,8 +45,22 @@ def test_all_lines_and_phrases_are_found(documents):
                 if c >= LI.CONTAINMENT:
                     labels.add(label)
                     share = max(share, c)
+        for label, t in LI.TEMPLATES:
+            n = len(words(t))
+            for at in range(max(1, len(w) - n + 1)):
+                c = len(set(words(t)) & set(w[at:at + n])) / len(set(words(t)))
+                if c >= LI.CONTAINMENT:
+                    labels.add(label)
+                    share = max(share, c)
         starts = [s for s, _ in places]
         assert tuple(got[i])[1:] == (
             len(w), len(places), min(starts, default=None), max(starts, default=None),
             ",".join(sorted({label for _, label in places})), ",".join(sorted(labels)), share), text
     assert LI.scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_wrapped_notices_are_found(documents):
+    texts = ["\n".join(f" * {line}" for line in textwrap.wrap(f"Copyright 2020 Ann. {t}. And more words", 40))
+             for _, t in LI.TEMPLATES]
+    got = {r.doc_id: r.labels.split(",") for r in LI.scan_licenses(documents(enumerate(texts))).collect()}
+    assert all(label in got[i] for i, (label, _) in enumerate(LI.TEMPLATES))
