@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crossgrowth.session import ensure_checkpoint_dir
+from crossgrowth.session import ensure_checkpoint_dir, run_folder
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -20,3 +20,13 @@ def keep(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a table to a new shared folder and read it from there.
+
+    Used for wide results: later steps read only the columns they need.
+    """
+    folder = run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
