@@ -162,7 +162,7 @@ def whiten(vectors: DataFrame, most: int = COMPONENTS) -> DataFrame:
         fits = (((x - mean) * n) ** 2).sum(1) < 2.0 ** 63 * (1 - 1e-9)
         return pd.DataFrame({"deviation": exact.where(fits), "whitened": list(project(x))})
 
-    return (usable.withColumn("w", place("v"))
+    return (usable.withColumn("w", place.asNondeterministic()("v"))  # so that a filter on the result does not repeat it
             .select("vec_id", F.lit(n).cast("long").alias("n"), "w.deviation", "w.whitened",
                     F.lit([float(v) / whole for v in variance] if len(variance) else None).cast("array<double>")
                     .alias("explained"), F.lit(float(error)).alias("identity_error")))
