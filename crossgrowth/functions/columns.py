@@ -62,19 +62,24 @@ def list_parts(df: DataFrame, keys, lists: dict[str, str | Column], order_key: s
 
     A group's part 0 holds the ``maxima`` and ``sums``; part *i* holds a value
     of the *i*-th list with the smallest ``order_key`` at which it occurs.
-    Repeats are gone before any list is built, so a group costs as much as it
-    has distinct values.  :func:`join_lists` makes the lists.
+    Rows are first reduced to those that differ in a listed value, and repeats
+    are gone before any list is built, so a group costs as much as it has
+    distinct values.  :func:`join_lists` makes the lists.
     """
     text = "string"
+    values = {f"_v{number}": (F.col(value) if isinstance(value, str) else value).cast(text)
+              for number, value in enumerate(lists.values(), 1)}
+    distinct = (df.withColumns(values | {name: value for name, value in (sums or {}).items()})
+                .groupBy(*keys, *values, F.col(order_key).alias("_order"))
+                .agg(F.count("*").alias("_rows"), *[F.max(c).alias(c) for c in maxima],
+                     *[F.sum(c).alias(c) for c in sums or {}]))
     parts = [F.struct(F.lit(0).alias("part"), F.lit(None).cast(text).alias("value"))]
-    for number, value in enumerate(lists.values(), 1):
-        value = (F.col(value) if isinstance(value, str) else value).cast(text)
-        parts.append(F.when(value.isNotNull(), F.struct(F.lit(number).alias("part"), value.alias("value"))))
-    measures = {name: value for name, value in (sums or {}).items()}
-    return (df.withColumns(measures | {"_part": F.explode(F.array_compact(F.array(*parts)))})
+    for number, value in enumerate(values, 1):
+        parts.append(F.when(F.col(value).isNotNull(), F.struct(F.lit(number).alias("part"), F.col(value).alias("value"))))
+    return (distinct.withColumn("_part", F.explode(F.array_compact(F.array(*parts))))
             .groupBy(*keys, F.col("_part.part").alias("_list"), F.col("_part.value").alias("_value"))
-            .agg(F.min(order_key).alias("_order"), *[F.max(c).alias(c) for c in maxima],
-                 *[F.sum(F.when(F.col("_part.part") == 0, F.col(c))).alias(c) for c in measures]))
+            .agg(F.min("_order").alias("_order"), *[F.max(c).alias(c) for c in maxima],
+                 *[F.sum(F.when(F.col("_part.part") == 0, F.col(c))).alias(c) for c in sums or {}]))
 
 
 def join_lists(parts: DataFrame, keys, lists, maxima=(), sums=(), sep: str = C.LIST_SEPARATOR) -> DataFrame:

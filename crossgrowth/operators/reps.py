@@ -6,7 +6,7 @@ over the comparison weeks grew against last year.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossgrowth import config as C
@@ -58,9 +58,43 @@ def drop_placeholder_reps(df: DataFrame, name_col: str = "rep_name",
     return df.filter(~F.upper(F.col(name_col)).isin(list(names)))
 
 
+def _reps_of(lookup: DataFrame, keys: dict[str, str], rep_id: str, name: str, prefix: str, dedupe: bool) -> DataFrame:
+    """A row for each rep that ``lookup`` names for a key, with its place among them.
+
+    Besides the renamed keys, columns (all with ``prefix``): ``rep``, the
+    upper-cased id; ``name``; ``at``, the row's number, those without an id
+    first; ``new``, whether it is the first with its id; ``reps``, all ids.
+    """
+    entry = F.struct(F.upper(rep_id).alias("rep"), F.col(name).alias("name"), F.col(rep_id).alias("raw"))
+    gathered = F.collect_set(entry) if dedupe else F.collect_list(entry)
+    named = [F.col(c).alias(prefix + c) for c in keys]
+    before = F.get("all", F.col("at") - 1)["rep"]
+    return (lookup.groupBy(*[F.col(source).alias(c) for c, source in keys.items()])
+            .agg(F.sort_array(gathered).alias("all"))
+            .select("*", F.posexplode("all").alias("at", "e"))
+            .select(*named, F.col("e.rep").alias(prefix + "rep"), F.col("e.name").alias(prefix + "name"),
+                    F.col("at").alias(prefix + "at"),
+                    ((F.col("at") == 0) | ~before.eqNullSafe(F.col("e.rep"))).alias(prefix + "new"),
+                    F.col("all.rep").alias(prefix + "reps")))
+
+
+def _counts_once() -> Column:
+    """Of the rows that credit a sale to the same rep id, one is true.
+
+    The row whose id comes from one source stands for all rows of the sources
+    after it, unless an earlier source gives that id too.
+    """
+    alone = lambda source: F.coalesce(F.col(source + "at") == 0, F.lit(True))
+    new = lambda source: F.coalesce(source + "new", F.lit(True))
+    known = lambda source, rep: F.coalesce(F.array_contains(source + "reps", F.col(rep)), F.lit(False))
+    return (F.when(F.col("e_rep").isNotNull(), new("e_") & alone("a_") & alone("t_"))
+            .when(F.col("a_rep").isNotNull(), alone("e_") & new("a_") & alone("t_") & ~known("e_", "a_rep"))
+            .otherwise(alone("e_") & alone("a_") & new("t_") & ~known("e_", "t_rep") & ~known("a_", "t_rep")))
+
+
 def attribute_reps(sales: DataFrame, eligible: DataFrame, assignment: DataFrame,
                    territory: DataFrame, dedupe: bool = True,
-                   units=C.REPORTED_UNITS) -> DataFrame:
+                   units=C.REPORTED_UNITS, counted: str | None = None) -> DataFrame:
     """Credit each sale to a rep by ranked sources.
 
     Rep id: the eligible dashboard rows of the sale's account and week, then
@@ -70,32 +104,29 @@ def attribute_reps(sales: DataFrame, eligible: DataFrame, assignment: DataFrame,
     With ``dedupe`` each lookup is first reduced to its distinct rows, so a
     repeated dashboard row does not multiply the sale.
 
+    A sale can so have several rows with the same rep id.  ``counted`` names a
+    flag to add that is true on one of them, for sums of volume by rep.  Without
+    ``dedupe`` every match counts.
+
     Rep, manager and customer names are upper-cased.  The three lookups are
     left joins on the sale side, which adaptive execution can split when an
     account or week is heavily skewed.
     """
-    e = eligible.select(F.col("account_id").alias("e_account"), F.col("week_id").alias("e_week"),
-                        F.col("rep_id").alias("e_rep_id"), F.col("rep_name").alias("e_rep_name"))
-    a = assignment.select(F.col("account_id").alias("a_account"), F.col("rep_id").alias("a_rep_id"),
-                          F.col("rep_name").alias("a_rep_name"))
-    t = territory.select(F.col("account_id").alias("t_account"), F.col("rep_id").alias("t_rep_id"),
-                         F.col("territory_name").alias("t_name"))
-    if dedupe:
-        e, a, t = e.distinct(), a.distinct(), t.distinct()
+    e = _reps_of(eligible, {"account": "account_id", "week": "week_id"}, "rep_id", "rep_name", "e_", dedupe)
+    a = _reps_of(assignment, {"account": "account_id"}, "rep_id", "rep_name", "a_", dedupe)
+    t = _reps_of(territory, {"account": "account_id"}, "rep_id", "territory_name", "t_", dedupe)
     reported = F.col("unit_id").isin(list(units))
     j = (sales
          .join(e, (F.col("account_id") == F.col("e_account")) & (F.col("week_id") == F.col("e_week")), "left")
          .join(a, (F.col("account_id") == F.col("a_account")) & reported, "left")
          .join(t, (F.col("account_id") == F.col("t_account")) & reported, "left"))
-    rep_id = F.upper(F.coalesce("e_rep_id", "a_rep_id", "t_rep_id"))
-    rep_name = F.upper(F.coalesce("e_rep_name", "a_rep_name", "rep_name", "t_name"))
     out = j.withColumns({
-        "rep_name": rep_name,
+        "rep_name": F.upper(F.coalesce("e_name", "a_name", "rep_name", "t_name")),
         "manager": F.upper("manager"),
         "customer_name": F.upper("customer_name"),
-        "rep_id": rep_id,
-    })
-    return out.select(*sales.columns, *(["rep_id"] if "rep_id" not in sales.columns else []))
+        "rep_id": F.coalesce("e_rep", "a_rep", "t_rep"),
+    } | ({counted: _counts_once() if dedupe else F.lit(True)} if counted else {}))
+    return out.select(*sales.columns, *[c for c in ("rep_id", counted) if c and c not in sales.columns])
 
 
 def current_employees(employee: DataFrame) -> DataFrame:

@@ -72,10 +72,11 @@ def rep_cluster_rollup(attributed: DataFrame, totals: DataFrame, sep: str = C.LI
     """Per unit, cluster and attributed rep: descriptive maxima, lists, volumes, totals.
 
     ``attributed`` holds the in-scope window sales with their rep (see
-    :func:`crossgrowth.operators.reps.attribute_reps`), ``period`` and
-    ``volume``.  Each sale is matched to every cluster-totals row of its key,
-    a sale without a cluster id taking the totals' id; the cluster measures are
-    each measure's largest subtotal under the key.
+    :func:`crossgrowth.operators.reps.attribute_reps`), ``period``, ``volume``
+    and ``counted``, the flag by which a sale counts once for each of its reps.
+    Each sale is matched to every cluster-totals row of its key, a sale without
+    a cluster id taking the totals' id; the cluster measures are each measure's
+    largest subtotal under the key.
 
     The matching is done on aggregates: only groups of sales without a cluster
     id meet all totals ids of their key.  Their descriptive fields count for
@@ -84,7 +85,8 @@ def rep_cluster_rollup(attributed: DataFrame, totals: DataFrame, sep: str = C.LI
     lists = {"account_ids": "account_id", "account_types": "account_type",
              "customer_names": F.upper("customer_name")}
     maxima = ("region_id", "rep_name", "manager")
-    sums = {f"rep_{p.lower()}": F.when(F.col("period") == p, F.col("volume")).otherwise(F.lit(0)) for p in (FI.TY, FI.LY)}
+    volume = F.when(F.col("counted"), F.col("volume"))
+    sums = {f"rep_{p.lower()}": F.when(F.col("period") == p, volume).otherwise(F.lit(0)) for p in (FI.TY, FI.LY)}
     parts = list_parts(attributed.filter(F.col("rep_id").isNotNull() & F.col("cluster_key").isNotNull()),
                        ROLLUP_KEYS, lists, maxima=maxima, sums=sums)
     known = totals.filter(F.col("cluster_key").isNotNull()).select("cluster_key", "cluster_id")
@@ -301,7 +303,7 @@ class ReportPlan:
         scoped = CL.in_scope_sales(self.window_sales, C.REPORTED_UNITS, c.local_account_types) \
             .filter(F.col("cluster_key").isNotNull())
         attributed = RP.attribute_reps(scoped, self.eligible, self.inputs.assignment,
-                                       self.inputs.territory, dedupe=c.dedupe_rep_lookups)
+                                       self.inputs.territory, dedupe=c.dedupe_rep_lookups, counted="counted")
         return attributed.withColumn("volume", col_volume())
 
     @cached_property

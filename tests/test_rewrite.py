@@ -22,12 +22,12 @@ from builders import ordered_distinct_list
 def literal_rollup(p):
     """Row level: attributed sales right-joined to totals on the key, window max, filter, group."""
     attributed = RP.attribute_reps(p.window_sales, p.eligible, p.inputs.assignment, p.inputs.territory,
-                                   dedupe=True)
+                                   dedupe=True, counted="counted")
     totals = p.totals.withColumnRenamed("cluster_key", "t_key").withColumnRenamed("cluster_id", "t_id")
     joined = attributed.join(totals, F.col("cluster_key") == F.col("t_key"), "right")
     by_key = Window.partitionBy("t_key")
     # A sale meets every totals row of its key, but its volume counts at one of them.
-    once = F.col("t_id").eqNullSafe(F.min("t_id").over(by_key))
+    once = F.col("t_id").eqNullSafe(F.min("t_id").over(by_key)) & F.col("counted")
     spread = joined.withColumns({m: F.max(m).over(by_key) for m in CL.MEASURES} | {"once": once})
     scoped = spread.filter(
         (F.col("unit_id").isin(list(C.REPORTED_UNITS)) & F.col("account_type").isin(list(C.LOCAL_ACCOUNT_TYPES)))
@@ -61,18 +61,48 @@ def test_rollup_equals_row_level_chain(spark, data_dir, folder):
     assert sum(a.values()) > 0
 
 
-@pytest.mark.parametrize("folder", ["sf0.01"])
-def test_rep_volume_equals_the_summed_sales(spark, data_dir, folder):
-    """Also for the keys with two cluster ids, where a sale must not count twice."""
-    p = jobs.plan(spark, os.path.join(data_dir, folder))
-    sales = (p.attributed.filter("rep_id IS NOT NULL AND cluster_key IS NOT NULL AND period = 'TY'")
-             .groupBy("cluster_key", "rep_id").agg(F.sum("volume").alias("v")))
-    expected = {(r.cluster_key, r.rep_id): r.v or 0 for r in sales.collect()}
-    got = {(r.cluster_key, r.rep_id): r.v for r in
-           p.rollup.groupBy("cluster_key", "rep_id").agg(F.sum("rep_ty").alias("v")).collect() if r.v}
-    assert got == {k: v for k, v in expected.items() if v}
+def reps_of_sale(sale, dashboard, assigned, territories):
+    """All reps that a sale is credited to: a source is asked where an earlier one leaves the id open."""
+    found, unsettled = set(), True
+    reported = sale.unit_id in C.REPORTED_UNITS
+    for ids in (dashboard.get((sale.account_id, sale.week_id)),
+                assigned.get(sale.account_id) if reported else None,
+                territories.get(sale.account_id) if reported else None):
+        if unsettled and ids:
+            found |= {i.upper() for i in ids if i is not None}
+            unsettled = None in ids
+    return found
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rep_volume_counts_each_raw_sale_once(spark, data_dir, folder):
+    """Sums the raw sales in plain Python: accounts with two assigned reps, and keys with two ids, count once."""
+    path = os.path.join(data_dir, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    p = jobs.plan(spark, path)
+
+    def lookup(df, *keys):
+        found = {}
+        for r in df.select(*keys, "rep_id").distinct().collect():
+            found.setdefault(r[0] if len(keys) == 1 else tuple(r[:-1]), set()).add(r.rep_id)
+        return found
+
+    reps = (lookup(p.eligible, "account_id", "week_id"), lookup(p.inputs.assignment, "account_id"),
+            lookup(p.inputs.territory, "account_id"))
+    expected, several = Counter(), 0
+    for sale in p.window_sales.filter("cluster_key IS NOT NULL").collect():
+        if sale.unit_id in C.REPORTED_UNITS and sale.account_type in C.LOCAL_ACCOUNT_TYPES:
+            for rep in reps_of_sale(sale, *reps):
+                expected[sale.cluster_key, rep, sale.period] += (sale.pieces if sale.unit_id == 3 else sale.cases) or 0
+            several += len(reps[1].get(sale.account_id, ())) > 1
+    got = {}
+    for r in p.rollup.groupBy("cluster_key", "rep_id").agg(F.sum("rep_ty").alias("TY"), F.sum("rep_ly").alias("LY")).collect():
+        got |= {(r.cluster_key, r.rep_id, year): r[year] or 0 for year in ("TY", "LY")}
+    assert {k: v for k, v in got.items() if v} == {k: v for k, v in expected.items() if v}
+    assert several
     two = p.totals.groupBy("cluster_key").count().filter("count > 1 AND cluster_key IS NOT NULL").collect()
-    assert {r.cluster_key for r in two} & {k for k, _ in got}
+    assert {r.cluster_key for r in two} & {k[0] for k in got}
 
 
 def test_lists_of_a_large_group_take_seconds(spark):
