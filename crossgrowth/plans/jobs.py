@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from crossgrowth.config import ReportConfig, as_date
 from crossgrowth.functions.columns import join_lists, list_parts
+from crossgrowth.operators import accounts as AC
 from crossgrowth.operators import analytics as AN
 from crossgrowth.operators import clusters as CL
 from crossgrowth.operators import fiscal as FI
 from crossgrowth.operators import graph as GR
+from crossgrowth.operators import outlook as OU
 from crossgrowth.operators import quality as QU
 from crossgrowth.operators import reps as RP
 from crossgrowth.operators import roster as RO
@@ -355,6 +357,37 @@ def rep_cross_sell_summary(spark: SparkSession, location: str, config: ReportCon
     return RE.rep_cross_sell_summary(plan(spark, location, config, as_of).report)
 
 
+# Accounts and outlook ------------------------------------------------------------
+
+def match_unclustered_accounts(spark: SparkSession, location: str) -> DataFrame:
+    """The most likely customer clusters of accounts without a cluster key."""
+    return AC.match_unclustered_accounts(Inputs(spark, location).cluster_sales)
+
+
+def rep_account_periods(spark: SparkSession, location: str) -> DataFrame:
+    """Periods in which each rep sold to each account, and their overlaps."""
+    i = Inputs(spark, location)
+    return AC.rep_account_periods(i.rep_sales, i.weeks)
+
+
+def unusual_sales_weeks(spark: SparkSession, location: str) -> DataFrame:
+    """Weeks in which a cluster bought unusually much or little from a unit."""
+    return OU.unusual_sales_weeks(Inputs(spark, location).cluster_sales)
+
+
+def cross_sell_potential(spark: SparkSession, location: str, config: ReportConfig | None = None, as_of=None) -> DataFrame:
+    """What each unit could sell to clusters that buy from other units only, over the year to the as-of day."""
+    i, day = Inputs(spark, location), _config(config, as_of).resolved_as_of()
+    week = i.days.filter(F.col("day") == F.lit(day)).select("week_id").first()
+    return OU.cross_sell_potential(i.cluster_sales, i.weeks, week["week_id"] if week else 0)
+
+
+def rep_year_forecast(spark: SparkSession, location: str, last_week: int | None = None) -> DataFrame:
+    """Whether each rep's territory will have grown by the end of the fiscal year."""
+    i = Inputs(spark, location)
+    return OU.rep_year_forecast(i.rep_sales, i.weeks, last_week)
+
+
 # Input checks ------------------------------------------------------------------
 
 def dedupe_cluster_sales(spark: SparkSession, location: str) -> DataFrame:

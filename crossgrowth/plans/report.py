@@ -161,14 +161,14 @@ def add_employee_numbers(reconciled: DataFrame, employee: DataFrame) -> DataFram
         .drop("_emp_id", "employee_name")
 
 
-def collapse_report_grain(rows: DataFrame) -> DataFrame:
+def collapse_report_grain(rows: DataFrame, keys=GRAIN_KEYS) -> DataFrame:
     """Collapse to unit, region, cluster id, rep, employee number and naming source.
 
     Each field is an independent maximum, so a row can mix attributes of
     different inputs; missing volumes and totals count as 0.
     """
     zero = F.lit(0).cast("decimal(28,2)")
-    return rows.groupBy(*GRAIN_KEYS).agg(
+    return rows.groupBy(*keys).agg(
         F.max("manager").alias("manager"),
         F.max("account_ids").alias("account_ids"),
         F.max("account_types").alias("account_types"),
@@ -179,8 +179,8 @@ def collapse_report_grain(rows: DataFrame) -> DataFrame:
     )
 
 
-def finish_report(qualified_rows: DataFrame, site: DataFrame) -> DataFrame:
-    """Label units, add own/shared volume, region, growth; select and sort."""
+def finish_report(qualified_rows: DataFrame, site: DataFrame, also=()) -> DataFrame:
+    """Label units, add own/shared volume, region, growth; select, ``also`` columns first, and sort."""
     m = {k: F.col(k) for k in CL.MEASURES}
     own_shared = CL.own_shared_columns(F.col("unit_id"), m["unit1_ty"], m["unit1_ly"], m["unit2_ty"],
                                        m["unit2_ly"], m["unit3_ty"], m["unit3_ly"])
@@ -194,7 +194,7 @@ def finish_report(qualified_rows: DataFrame, site: DataFrame) -> DataFrame:
         "shared_growth": F.col("shared_ty") - F.col("shared_ly"),
     }
     df = df.withColumns(growth)
-    return (df.select(*REPORT_COLUMNS)
+    return (df.select(*also, *REPORT_COLUMNS)
             .orderBy(F.asc_nulls_last("unit"), F.asc_nulls_last("region_id"),
                      F.asc_nulls_last("region_name"), F.asc_nulls_last("cluster_id")))
 

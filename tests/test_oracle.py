@@ -7,10 +7,12 @@ import os
 import pytest
 
 import oracle
+from crossgrowth.operators import accounts as AC
 from crossgrowth.operators import analytics as AN
 from crossgrowth.operators import clusters as CL
 from crossgrowth.operators import fiscal as FI
 from crossgrowth.operators import graph as GR
+from crossgrowth.operators import outlook as OU
 from crossgrowth.operators import quality as QU
 from crossgrowth.operators import reps as RP
 from crossgrowth.operators import roster as RO
@@ -51,6 +53,10 @@ CASES = {
     "rep_growth_by_account_change": (jobs.rep_growth_by_account_change,
                                      TR.REP_GROWTH_BY_ACCOUNT_CHANGE_SQL.format(**P)),
     "rep_qualification_settled": (jobs.rep_qualification_settled, TR.REP_QUALIFICATION_SETTLED_SQL.format(**P)),
+    "match_unclustered_accounts": (jobs.match_unclustered_accounts, AC.MATCH_UNCLUSTERED_ACCOUNTS_SQL),
+    "rep_account_periods": (jobs.rep_account_periods, AC.REP_ACCOUNT_PERIODS_SQL),
+    "unusual_sales_weeks": (jobs.unusual_sales_weeks, OU.UNUSUAL_SALES_WEEKS_SQL),
+    "cross_sell_potential": (jobs.cross_sell_potential, OU.CROSS_SELL_POTENTIAL_SQL.format(**P)),
     "clean_customer_names": (jobs.clean_customer_names, RO.CLEAN_CUSTOMER_NAMES_SQL),
     "recode_units": (jobs.recode_units, RO.RECODE_UNITS_SQL),
     "enrich_rep_sales": (jobs.enrich_rep_sales, RO.ENRICH_REP_SALES_SQL.format(**P)),
