@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossgrowth.llm.tables import keep, read_table
+from crossgrowth.llm.tables import read_table, written
 
 #: Documents in which a template recurs before its lines are dropped; one more for each variable field.
 MIN_DOCUMENTS = 3
@@ -77,12 +77,12 @@ def _templates_with_fields(lines: DataFrame, min_documents: int) -> DataFrame:
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``doc_id, dropped``: the places, from 0, of lines whose template recurs and began in another document."""
-    parsed = keep(docs.filter(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.transform(F.split("text", "\n"), parsed_line).alias("lines")))
-    lines = keep(parsed.select("doc_id", F.explode(F.array_distinct("lines")).alias("l"))
+    parsed = written(docs.filter(F.col("doc_id").isNotNull()).select(
+        "doc_id", F.transform(F.split("text", "\n"), parsed_line).alias("lines")), "parsed_lines")
+    lines = written(parsed.select("doc_id", F.explode(F.array_distinct("lines")).alias("l"))
                  .groupBy("l.exact").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first"),
                                          F.max("doc_id").alias("last"), F.first("l").alias("l"))
-                 .select("exact", "docs", "first", "last", "l.leaf", "l.n", "l.bare", "l.places"))
+                 .select("exact", "docs", "first", "last", "l.leaf", "l.n", "l.bare", "l.places"), "lines")
     words = F.col("n") - F.col("bare")
     says = (words >= 2) & (words > F.col("bare"))
     whole = (F.col("docs") >= min_documents) & says
