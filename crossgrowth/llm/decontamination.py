@@ -2,7 +2,9 @@
 
 The benchmark's word windows form a hash set that every task holds.  Each
 document's windows are hashed and looked up in it, and hits are verified word
-by word.  A benchmark too large for one set is looked up part by part.
+by word.  A benchmark too large for one set is looked up part by part, and a
+very large one by a shuffle join on the hash.  Long documents are cut into
+stretches first, so the time grows with the number of words.
 """
 
 from __future__ import annotations
@@ -15,6 +17,10 @@ from crossgrowth.llm.tables import read_table
 WINDOW_WORDS = 10
 #: Most benchmark windows that are broadcast at a time (some 200 bytes each).
 BROADCAST_WINDOWS = 250_000
+#: Most parts of a benchmark that documents are looked up in, one after the other.
+MOST_PARTS = 4
+#: Words of a stretch of a document.
+STRETCH = 512
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -53,25 +59,33 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     parts = -(-sum(sizes.values()) // broadcast_windows) or 1
     # Exploding the one-element array makes the words once; every later step only refers to them.
     words = docs.select("doc_id", F.explode(F.array(words_of(F.col("text")))).alias("words"))
+    firsts = F.sequence(F.lit(0), F.size("words"), F.lit(STRETCH))
+    # A stretch goes on for as long as a window that starts in it.
+    stretches = words.select("doc_id", F.size("words").alias("n_words"), F.explode(F.transform(firsts, lambda first: F.struct(
+        first.alias("first"), F.slice("words", first + 1, F.lit(STRETCH + window - 1)).alias("words")))).alias("s"))
 
     def places(length: int) -> Column:
-        """Where a document's windows of one length start; none if it is shorter."""
-        starts = F.when(F.size("words") >= length, F.sequence(F.lit(1), F.size("words") - length + 1)).otherwise(
-            F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.struct(i.alias("at"), F.lit(length).alias("len")))
+        """The windows of one length that start in a stretch."""
+        last = F.least(F.size("s.words") - length + 1, F.lit(STRETCH))
+        starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.struct(
+            (F.col("s.first") + i).alias("at"), F.slice("s.words", i, F.lit(length)).alias("gram")))
 
     # Place 0 stands for the document itself, which so keeps a row without any hit.
-    itself = F.array(F.struct(F.lit(0).alias("at"), F.lit(0).alias("len")))
-    gram = F.slice("words", F.greatest("w.at", F.lit(1)), F.col("w.len"))
-    looked_up = (words.select("doc_id", "words", F.explode(F.concat(itself, *map(places, sorted(sizes)))).alias("w"))
-                 .select("doc_id", "words", "w", F.xxhash64(gram).alias("hash")))
+    itself = F.when(F.col("s.first") == 0, F.array(F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("gram"))))
+    none = F.array().cast("array<struct<at: int, gram: array<string>>>")
+    looked_up = (stretches.select("doc_id", "n_words", F.explode(F.concat(
+        F.coalesce(itself, none), *map(places, sorted(sizes)))).alias("w"))
+        .select("doc_id", "n_words", "w.at", "w.gram", F.xxhash64("w.gram").alias("hash")))
     found = None
-    for part in range(parts):
-        known = windows.filter(F.pmod("hash", F.lit(parts)) == part).withColumnRenamed("hash", "key")
-        hits = (looked_up.join(F.broadcast(known), (F.col("hash") == F.col("key")) & (gram == F.col("gram")), "left")
-                .filter((F.col("w.at") == 0) | F.col("gram").isNotNull())
-                .select("doc_id", F.size("words").alias("n_words"), "items",
-                        F.when(F.col("w.at") > 0, F.sequence("w.at", F.col("w.at") + F.col("w.len") - 1)).alias("hit")))
+    small = parts <= MOST_PARTS
+    for part in range(parts if small else 1):
+        known = windows.select(F.col("hash").alias("key"), F.col("gram").alias("item_gram"), "items")
+        known = F.broadcast(known.filter(F.pmod("key", F.lit(parts)) == part)) if small else known
+        hits = (looked_up.join(known, (F.col("hash") == F.col("key")) & (F.col("gram") == F.col("item_gram")), "left")
+                .filter((F.col("at") == 0) | F.col("item_gram").isNotNull())
+                .select("doc_id", "n_words", "items",
+                        F.when(F.col("at") > 0, F.sequence("at", F.col("at") + F.size("gram") - 1)).alias("hit")))
         found = hits if found is None else found.union(hits)
     return (found.groupBy("doc_id").agg(
         F.max("n_words").cast("long").alias("n_words"),

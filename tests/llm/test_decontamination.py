@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
@@ -14,7 +15,7 @@ def words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
-@pytest.mark.parametrize("broadcast_windows", [1000, 40])
+@pytest.mark.parametrize("broadcast_windows", [1000, 60, 10])
 def test_hits_equal_trying_every_window(spark, documents, broadcast_windows):
     rng = random.Random(3)
     pool = ["Été", "a", "B", "c9", "d", "E"]
@@ -49,3 +50,11 @@ def test_empty_tables(spark, documents):
     docs, none = documents([(1, "a b")]), spark.createDataFrame([], "item_id int, text string")
     assert DE.benchmark_hits(docs, none).first().n_hit == 0
     assert DE.benchmark_hits(docs.limit(0), none).count() == 0
+
+
+def test_time_grows_with_the_length_of_a_text(spark, documents):
+    benchmark = spark.createDataFrame([(1, "one two three four five six seven eight nine ten")], "item_id int, text string")
+    text = " ".join(str(i % 997) for i in range(400_000)) + " one two three four five six seven eight nine ten"
+    start = time.monotonic()
+    found = DE.benchmark_hits(documents([(1, text)]), benchmark).first()
+    assert (found.n_words, found.n_hit) == (400_010, 10) and time.monotonic() - start < 20
