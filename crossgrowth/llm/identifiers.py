@@ -47,6 +47,15 @@ _REWRITES = re.compile(
     r"|(?P<at>\s{0,3}[\[({<]\s{0,3}(?:at|@)\s{0,3}[\])}>]\s{0,3}"
     r"|(?<=\w)\s{1,3}(?:at|@)\s{1,3}(?=[\w-]+(?:\s{1,3}dot\s|\s{0,3}[\[({<]\s{0,3}(?:dot|\.)|\s{0,3}\.\s{0,3}\w)))"
     r"|(?P<dot>\s{0,3}[\[({<]\s{0,3}(?:dot|\.)\s{0,3}[\])}>]\s{0,3}|(?<=\w)\s{1,3}dot\s{1,3}(?=\w))", re.I)
+#: A host name after an "at", dotted or with its dots spelled; its last part is of letters only.
+_HOST = re.compile(r"[\w-]+(?:(?:\s{1,3}dot\s{1,3}|\s{0,3}[\[({<]\s{0,3}(?:dot|\.)\s{0,3}[\])}>]\s{0,3}|\.)[\w-]+)+", re.I)
+_LAST_WORD = re.compile(r"[\w.+-]+$")
+#: Words that often stand before "at" and a host name, a place on the web, and are no mailboxes.
+NO_MAILBOXES = frozenset(
+    "look looks looked looking see seen find found visit read more available here there us me him her it them this that "
+    "is are was were be been live lives online hosted sold buy order shop register sign signed apply book watch listen "
+    "published posted appeared appears article articles story page site website home information details store works "
+    "worked working job editor reporter writer met meet stood stayed arrived began ended and or only even not up out back free".split())
 _FOREIGN = re.compile(r"[^\x00-ſ]|[\u00a0\u00ad]")
 _SPELLED_ONLY = re.compile(_SPELLED, re.I)
 #: What every rewriting of an "at" or a "dot" holds.
@@ -104,6 +113,20 @@ def plain_spans(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
+def is_address(text: str, start: int, end: int) -> bool:
+    """Whether an "at" or a spaced "@" from ``start`` to ``end`` can stand between a mailbox and its host.
+
+    Prices, times and rates follow an "at" too, but no host ends in digits.
+    """
+    host = _HOST.match(text, end)
+    labels = re.split(r"[^\w-]+(?:dot\W+)?|\s+dot\s+", host[0], flags=re.I) if host else []
+    if not labels or not re.fullmatch("[^\\W\\d_]{2,}", labels[-1]) or any(p.isdigit() for p in labels):
+        return False
+    word = _LAST_WORD.search(text, max(0, start - 64), start)
+    spelled = "@" in text[start:end] or re.search(r"\s|[\[({<]", host[0])
+    return bool(word) and (bool(spelled) or word[0].lower() not in NO_MAILBOXES)
+
+
 def normalise(text: str) -> tuple[str, list[tuple[int, int, int]]]:
     """The text without disguises, and where its pieces came from.
 
@@ -121,6 +144,8 @@ def normalise(text: str) -> tuple[str, list[tuple[int, int, int]]]:
             size += len(piece)
 
     for m in _REWRITES.finditer(ascii_text):
+        if m["at"] and m["at"].strip()[0] in "aA@" and not is_address(ascii_text, m.start(), m.end()):
+            continue
         add(ascii_text[done:m.start()], done, -1)
         if m["spelled"]:
             for w in re.finditer("[a-z]+", m[0], re.I):

@@ -1,17 +1,18 @@
 """License notices in documents: exact phrases and an exact set-similarity join.
 
 Two kinds of evidence are reported.  A *phrase* is a run of words such as
-"under the mit license".  A *template* is the wording of a whole notice; a line
-of text carries its label when it contains at least the threshold share of the
-template's distinct words, in any order.  So does a run of as many words as the
-template has, wherever the text's lines are broken.
-
-Lines and templates are joined exactly but without comparing every pair.  Words
+"under the mit license".  A *template* is the wording of a whole notice.  A run
+of as many words as the template has carries its label when it contains at least
+the threshold share of the template's distinct words, in any order and wherever
+the text's lines are broken.  Licenses differ by a word or two, which the
+threshold would let pass, so the run must also hold the words that tell the
+template from its neighbours, and none that belongs to a neighbour.
+
+Texts and templates are joined exactly but without comparing every pair.  Words
 are ordered by how many documents hold them, rarest first.  To reach the
-threshold a line must hold one of the template's first, rarest words (prefix
+threshold a text must hold one of the template's first, rarest words (prefix
 filter), have enough words (length filter), and have enough words left after
-the shared one (positional filter).  Only lines that pass are counted in full,
-and runs of words only for templates whose words the whole text holds.
+the shared one (positional filter).  Only texts that pass are counted run by run.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ TEMPLATES = [
     ("gpl-3", "licensed under the GNU General Public License, version 3"),
     ("gpl-3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
               "General Public License as published by the Free Software Foundation, either version 3"),
+    ("lgpl", "licensed under the GNU Lesser General Public License"),
     ("lgpl", "under the terms of the GNU Lesser General Public License"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
@@ -52,7 +54,14 @@ TEMPLATES = [
     ("all-rights-reserved", "All rights reserved"),
 ]
 
-#: Share of a template's words that a line must contain.
+#: Words that tell a license from others of like wording: all that a notice must hold, and those it can't.
+TELLING = {
+    "mit": ("mit", ""), "apache-2": ("apache 2", ""), "gpl-3": ("gnu 3", "lesser affero"), "lgpl": ("lesser", ""),
+    "bsd": ("redistribution", ""), "mpl-2": ("mozilla 2", ""), "cc-by-nc": ("nc", "sharealike"),
+    "cc-by-sa": ("sharealike", "noncommercial nc"),
+}
+
+#: Share of a template's words that a run of words must contain.
 CONTAINMENT = 0.8
 
 RESULT = ("n_words long, n_base long, first_word long, last_word long, "
@@ -65,7 +74,7 @@ class TemplateIndex:
     def __init__(self, templates: list[tuple[str, str]], counts: dict[bytes, int], threshold: float) -> None:
         order = sorted({w for _, t in templates for w in to_words(t)}, key=lambda w: (counts.get(w, 0), w))
         self.rank = {w: r for r, w in enumerate(order)}
-        self.templates, self.lengths = [], []
+        self.templates, self.lengths, self.telling = [], [], []
         self.by_word = defaultdict(list)
         for label, text in templates:
             words = sorted(set(to_words(text)), key=self.rank.get)
@@ -74,6 +83,9 @@ class TemplateIndex:
                 self.by_word[w].append((len(self.templates), position))
             self.templates.append((label, frozenset(words), need))
             self.lengths.append(len(to_words(text)))
+            # A notice that does not name its license is told by its other words.
+            must, never = map(to_words, TELLING.get(label, ("", "")))
+            self.telling.append((frozenset(words).intersection(must), frozenset(never).difference(words)))
 
     def contained(self, line: set[bytes]) -> dict[int, int]:
         """Numbers of the templates of which the words hold enough, with how many they hold."""
@@ -90,34 +102,31 @@ class TemplateIndex:
                     found[number] = shared
         return found
 
-    def matches(self, text: bytes) -> dict[str, float]:
-        """Labels whose templates a line or a run of words contains, with the largest containment."""
-        words = to_words(text)
-        possible = self.contained(set(words))
-        if not possible:
-            return {}
-        best = {number: most_in_run(words, self.templates[number][1], self.lengths[number]) for number in possible}
-        for line in text.split(b"\n"):
-            for number, shared in self.contained(set(to_words(line))).items():
-                best[number] = max(best[number], shared)
+    def matches(self, words: list[bytes]) -> dict[str, float]:
+        """Labels whose templates a run of the words contains, with the largest containment."""
         found = {}
-        for number, shared in best.items():
+        for number in self.contained(set(words)):
             label, wanted, need = self.templates[number]
+            shared = most_in_run(words, wanted, self.lengths[number], *self.telling[number])
             if shared >= need:
                 found[label] = max(found.get(label, 0.0), shared / len(wanted))
         return found
 
 
-def most_in_run(words: list[bytes], wanted: frozenset[bytes], length: int) -> int:
-    """The most distinct wanted words in any run of ``length`` words."""
-    inside, most = {}, 0
+def most_in_run(words: list[bytes], wanted: frozenset[bytes], length: int, must: frozenset[bytes] = frozenset(),
+                never: frozenset[bytes] = frozenset()) -> int:
+    """The most distinct wanted words in any run of ``length`` words that holds all of ``must`` and none of ``never``."""
+    inside, most, barred = {}, 0, -length
     for at, word in enumerate(words):
+        if word in never:
+            barred = at
         if word in wanted:
             inside.pop(word, None)
             inside[word] = at  # ordered by last place
-            while inside[first := next(iter(inside))] <= at - length:
-                del inside[first]
-            most = max(most, len(inside))
+        while inside and inside[first := next(iter(inside))] <= at - length:
+            del inside[first]
+        if len(inside) > most and barred <= at - length and must <= inside.keys():
+            most = len(inside)
     return most
 
 
@@ -171,7 +180,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
         base = {label for _, label in places}
         found = {}
         if not index.by_word.keys().isdisjoint(words):
-            found = index.matches(text.encode("utf-8", "surrogatepass"))
+            found = index.matches(words)
         starts = [s for s, _ in places]
         return (len(words), len(places), min(starts, default=None), max(starts, default=None),
                 ",".join(sorted(base)), ",".join(sorted(base | found.keys())),

@@ -6,11 +6,16 @@ have short ones, or links only.  Text length and punctuation are therefore
 summed per path, smoothed over neighbouring pieces in page order, and fused
 over the paths of one container, so that a short paragraph or a heading shares
 the fate of the paragraphs around it.  Containers that reach a share of the
-page's best score are its main text.  Elements that are something else by their
-tag (navigation, forms) or hidden are left out beforehand.  So are those that only
-their names mark as something else (adverts, comments), unless they hold the
-page's article or most of its text: a name may also speak of the layout around
-an article.  The text of such an element counts less.
+page's best score are its main text.  Every article element is a container of
+its own, so teasers of other stories don't gain from the story they stand beside;
+inside it, paths that hold little but links are left out.
+
+Elements that are something else by their tag (navigation) or hidden are left
+out beforehand.  So are forms, page headers and elements that only their names
+mark as something else (adverts, comments), unless they hold the page's article
+or most of its text: some pages are one form, and a name may also speak of the
+layout around an article.  The text of such an element counts less.  An
+article's own header belongs to it.
 """
 
 from __future__ import annotations
@@ -34,8 +39,10 @@ NAMED = 0.2
 
 #: Elements that never hold article text.
 OTHER_ELEMENTS = frozenset(
-    "head title script style noscript template nav header footer aside form button select option textarea input "
+    "head title script style noscript template nav footer aside button select option textarea input "
     "label fieldset dialog menu svg math iframe object embed canvas audio video map".split())
+#: Elements that seldom hold article text, but may stand around all of it.
+OUTER_ELEMENTS = frozenset(("form", "header"))
 #: Words in the class, id or role of an element that mark it as something else than the article.
 OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising adsense banner banners breadcrumb breadcrumbs comment comments "
@@ -57,6 +64,9 @@ _ENDS = {**{t: {"p"} for t in ("p", "div", "section", "article", "main", "ul", "
          "li": {"p", "li"}, "dt": {"p", "dt", "dd"}, "dd": {"p", "dt", "dd"}, "td": {"p", "td", "th"},
          "th": {"p", "td", "th"}, "tr": {"p", "td", "th", "tr"}, "option": {"option"}, "body": {"head"}}
 _WHOLE = (("article",), ("main",))
+#: Elements whose blocks stand or fall together, and those whose links are judged together within an article.
+_GROUPS = frozenset("div section body td".split())
+_LISTS = _GROUPS | frozenset("ul ol table article main".split())
 _SCOPES = frozenset("ul ol dl table div section article main body blockquote".split())
 _TOKENS = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>"
@@ -79,6 +89,12 @@ class _Marks:
         self.size.append(0)
         return len(self.around) - 1
 
+    def article(self, mark: int) -> int:
+        """The innermost article element around a mark, or 0."""
+        while self.named[mark]:
+            mark = self.around[mark]
+        return mark
+
     def weights(self) -> list[float]:
         """What text directly inside each element counts: 0 if it is left out, less than 1 if only its name speaks
         against it."""
@@ -97,8 +113,11 @@ class _Marks:
         return weights
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int, float]]:
-    """``(path, text, characters inside links, weight)`` of each block of text that is not left out."""
+def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int, float, int]]:
+    """``(path, text, characters inside links, weight, article)`` of each block of text that is not left out.
+
+    ``article`` is the number of the article element around the block, or 0.
+    """
     blocks, stack, pieces, marks = [], [], [], _Marks()
     in_link = skipping = done = 0
 
@@ -152,7 +171,9 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int, float]]:
                 break
         if tag not in VOID:
             other = tag in OTHER_ELEMENTS or tag not in ("html", "body") and _is_hidden(m["attributes"])
-            mark, named = stack[-1][2] if stack else 0, tag not in ("html", "body") and _is_named(m["attributes"])
+            mark = stack[-1][2] if stack else 0
+            outer = tag == "form" or tag == "header" and not marks.article(mark)
+            named = outer or tag not in ("html", "body") and _is_named(m["attributes"])
             if not other and not skipping and (named or (tag,) in _WHOLE):
                 mark = marks.add(mark, named)
             names = _NAMED.search(m["attributes"]) if tag[0] != "~" else None
@@ -164,7 +185,8 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int, float]]:
     for path, parts in blocks:
         parts = [p for p in parts if weights[p[2]]]
         if text := " ".join(html.unescape("".join(p[0] for p in parts)).split()):
-            found.append((path, text, sum(p[1] for p in parts), max(weights[p[2]] for p in parts)))
+            found.append((path, text, sum(p[1] for p in parts), max(weights[p[2]] for p in parts),
+                          marks.article(parts[0][2])))
     return found
 
 
@@ -184,13 +206,10 @@ def _is_other(attributes: str) -> bool:
     return _is_hidden(attributes) or _is_named(attributes)
 
 
-def _container(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The path up to the page's article, or to the innermost element that groups blocks."""
+def _container(path: tuple[str, ...], groups: frozenset[str] = _GROUPS) -> tuple[str, ...]:
+    """The path up to the innermost element that groups blocks."""
     tags = [p.partition(".")[0] for p in path]
-    for whole in _WHOLE:
-        if whole[0] in tags:
-            return whole
-    last = max((i for i, t in enumerate(tags) if t in ("div", "section", "body", "td")), default=-1)
+    last = max((i for i, t in enumerate(tags) if t in groups), default=-1)
     return path[:last + 1]
 
 
@@ -198,20 +217,29 @@ def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
     """The blocks of main text in page order, joined by line feeds; empty if there are none."""
     blocks = text_blocks(page or "")
     paths = defaultdict(lambda: [0, 0, 0])
-    for path, text, linked, _ in blocks:
-        total = paths[path]
+    links = defaultdict(lambda: [0, 0])
+    for path, text, linked, _, article in blocks:
+        total = paths[article, path]
         total[0] += max(0, len(text) - linked)
         total[1] += len(_PUNCTUATION.findall(text))
         total[2] += 1
-    ratio = [paths[p][0] / paths[p][2] * (1 + paths[p][1] / paths[p][2]) for p, _, _, _ in blocks]
+        group = links[article, _container(path, _LISTS)]
+        group[0] += linked
+        group[1] += len(text)
+    totals = [paths[article, path] for path, _, _, _, article in blocks]
+    ratio = [length / n * (1 + marks / n) for length, marks, n in totals]
     smooth = [(a + 2 * b + c) / 4 for a, b, c in zip(ratio[:1] + ratio[:-1], ratio, ratio[1:] + ratio[-1:])]
     fused = defaultdict(float)
-    for (path, _, _, weight), own, around in zip(blocks, ratio, smooth):
-        fused[_container(path)] += weight * (own * around) ** 0.5
+    for (path, _, _, weight, article), own, around in zip(blocks, ratio, smooth):
+        fused[article or _container(path)] += weight * (own * around) ** 0.5
     least = threshold * max(fused.values(), default=0.0)
-    return "\n".join(text for path, text, linked, _ in blocks
-                     if fused[_container(path)] >= least
-                     and (linked < LINKS * len(text) or _container(path) in _WHOLE))
+
+    def is_list_of_links(path: tuple[str, ...], text: str, linked: int, article: int) -> bool:
+        of_links, size = links[article, _container(path, _LISTS)] if article else (linked, len(text))
+        return of_links >= LINKS * size
+
+    return "\n".join(text for path, text, linked, _, article in blocks
+                     if fused[article or _container(path)] >= least and not is_list_of_links(path, text, linked, article))
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD, html_column: str = "html") -> DataFrame:

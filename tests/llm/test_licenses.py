@@ -1,4 +1,4 @@
-"""License evidence against comparing every line with every template."""
+"""License evidence against comparing every run of words with every template."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ def words(text):
     return WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
 
 
-def test_all_lines_and_phrases_are_found(documents):
+def test_all_runs_and_phrases_are_found(documents):
     rng = random.Random(4)
     pool = [w for _, t in LI.TEMPLATES for w in t.split()] + ["Ünder", "other", "und"]
     texts = [None, "", "\n\n", "Under the MIT license, under the mit License", "Apache License, Version 2.0 cc-by-nc",
@@ -39,17 +39,13 @@ def test_all_lines_and_phrases_are_found(documents):
                   if w[s:s + len(p.split())] == p.split()]
         labels = {label for _, label in places}
         share = max([1.0] * bool(places) + [0.0])
-        for line in (text or "").split("\n"):
-            for label, t in LI.TEMPLATES:
-                c = len(set(words(t)) & set(words(line))) / len(set(words(t)))
-                if c >= LI.CONTAINMENT:
-                    labels.add(label)
-                    share = max(share, c)
         for label, t in LI.TEMPLATES:
             n = len(words(t))
             for at in range(max(1, len(w) - n + 1)):
-                c = len(set(words(t)) & set(w[at:at + n])) / len(set(words(t)))
-                if c >= LI.CONTAINMENT:
+                run = set(w[at:at + n])
+                c = len(set(words(t)) & run) / len(set(words(t)))
+                must, never = map(set, map(words, LI.TELLING.get(label, ("", ""))))
+                if c >= LI.CONTAINMENT and must & set(words(t)) <= run and not (never - set(words(t))) & run:
                     labels.add(label)
                     share = max(share, c)
         starts = [s for s, _ in places]
@@ -64,3 +60,14 @@ def test_wrapped_notices_are_found(documents):
              for _, t in LI.TEMPLATES]
     got = {r.doc_id: r.labels.split(",") for r in LI.scan_licenses(documents(enumerate(texts))).collect()}
     assert all(label in got[i] for i, (label, _) in enumerate(LI.TEMPLATES))
+
+
+def test_neighbouring_licenses_are_told_apart(documents):
+    texts = {"Released under the GPL license": "", "Released under the MIT license": "mit",
+             "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+             "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+             "licensed under the GNU General Public License, version 2": "",
+             "licensed under the GNU Lesser General Public License, version 3": "lgpl",
+             "The book was released in May under a new title, and he lost the license to drive": ""}
+    got = LI.scan_licenses(documents(enumerate(texts))).collect()
+    assert {list(texts)[r.doc_id]: r.labels for r in got} == texts

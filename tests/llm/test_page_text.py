@@ -33,6 +33,11 @@ LONG = "A first sentence, long enough to be one. And a second sentence follows i
     (f"<div><span class='widget'>{LONG}</span></div>", LONG),
     (f"<article><p>{LONG}</p><p>{LONG}</p></article><div class='related'><article><p>{LONG}</p></article></div>",
      f"{LONG}\n{LONG}"),
+    (f"<form id='aspnetForm'><div class='menu'>Menu</div><div><p>{LONG}</p><p>{LONG}</p></div></form>", f"{LONG}\n{LONG}"),
+    (f"<header><p>Our site</p></header><article><header><h1>Title</h1></header><p>{LONG}</p></article>", f"Title\n{LONG}"),
+    (f"<main><article><h1>Title</h1><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p><ul><li><a href=/>Tag</a><li><a href=/>More</a></ul>"
+     f"</article><article><h2>Other story</h2><p>A short teaser.</p></article><article><p>And one more.</p></article></main>",
+     f"Title\n{LONG}\n{LONG}\n{LONG}"),
 ])
 def test_pages(page, text):
     assert PT.main_text(page) == text
