@@ -4,12 +4,12 @@ Each source's documents are put in a random order and cut into blocks, whose
 words are known.  A source's target is met by taking its blocks in order, from
 the start again once all are taken, the last one in part: its exact block
 quota.  The quotas are then shared out among output shards by a splitting tree:
-the root holds all blocks that the mix takes, and each node gives half of them,
-drawn without replacement over all sources, to either side.  The number of
-blocks of each source on a side is so a multivariate hypergeometric draw from
-the node's quotas.  All draws of the tree together are one random order of the
-taken blocks: a node is a stretch of it, its children the stretch's halves.
-Within a shard, documents are shuffled locally.
+the root holds the quotas of all sources, and each node gives half of its blocks
+to either side.  How many of them come from each source is a multivariate
+hypergeometric draw, so every shard is a random sample of the mix and all quotas
+add up exactly.  The leaves' quotas are filled with disjoint stretches of each
+source's blocks, which are permuted for it.  Within a shard, documents are
+shuffled locally.
 
 All random orders are hashes of ids, so runs agree.
 """
@@ -63,23 +63,72 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
                     F.least(F.col("full").cast("double"), F.max("level").over(total) * F.col("weight")).alias("target")))
 
 
+def _drawn(node: Column, source: Column, quota: Column, half: Column, total: Column) -> Column:
+    """How many of a source's ``quota`` blocks are among ``half`` blocks drawn from the ``total`` that are left.
+
+    The blocks are taken one by one, each with the chance that one of the places left is for it.
+    """
+    def take(state: Column, i: Column) -> Column:
+        chance = F.shiftrightunsigned(F.xxhash64(F.lit("split"), node, source, i), 11) / F.lit(2.0 ** 53)
+        return state + F.when(chance * (total - i + 1) < half - state, F.lit(1)).otherwise(F.lit(0)).cast("long")
+
+    steps = F.when(quota > 0, F.sequence(F.lit(1).cast("long"), quota)).otherwise(F.array().cast("array<bigint>"))
+    return F.aggregate(steps, F.lit(0).cast("long"), take)
+
+
+_ENTRY = "struct<source_key: string, quota: bigint>"
+
+
+def _left_side(node: Column) -> Column:
+    """What half of a node's blocks holds of each source: ``quotas`` drawn source by source, of ``total`` blocks."""
+    start = F.struct(F.lit(0).cast("long").alias("drawn"), F.col("total").alias("left"),
+                     F.array().cast(f"array<{_ENTRY}>").alias("to"))
+
+    def draw(state: Column, q: Column) -> Column:
+        places = F.floor(F.col("total") / 2) - state["drawn"]
+        number = _drawn(node, q["source_key"], q["quota"], places, state["left"])
+        # A one-element array binds the number, which is then drawn once.
+        return F.element_at(F.transform(F.array(number), lambda n: F.struct(
+            (state["drawn"] + n).alias("drawn"), (state["left"] - q["quota"]).alias("left"),
+            F.concat(state["to"], F.array(F.struct(q["source_key"].alias("source_key"), n.alias("quota")))).alias("to"))), 1)
+
+    return F.aggregate("quotas", start, draw)["to"]
+
+
+def shard_quotas(quotas: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """Splits the quotas ``source_key, quota`` of the sources down to shards: ``shard, source_key, quota``.
+
+    A node is one row with a quota for each source.  ``shards`` is a power of two.
+    """
+    entry = F.struct("source_key", F.col("quota").cast("long")).cast(_ENTRY)
+    nodes = quotas.agg(F.sort_array(F.collect_list(entry)).alias("quotas")).select(F.lit(0).alias("shard"), "quotas")
+    for level in range(shards.bit_length() - 1):
+        total = F.aggregate("quotas", F.lit(0).cast("long"), lambda n, q: n + q["quota"])
+        nodes = keep(nodes.withColumn("total", total)
+                     .withColumn("side", _left_side(F.concat_ws("/", F.lit(level), "shard"))).drop("total"))
+        rest = F.zip_with("quotas", "side", lambda q, s: F.struct(
+            q["source_key"].alias("source_key"), (q["quota"] - s["quota"]).alias("quota")))
+        nodes = nodes.select(F.inline(F.array(
+            F.struct((F.col("shard") * 2).alias("shard"), F.col("side").alias("quotas")),
+            F.struct((F.col("shard") * 2 + 1).alias("shard"), rest.alias("quotas")))))
+    return nodes.select("shard", F.inline("quotas"))
+
+
 def taken_blocks(blocks: DataFrame, shards: int = SHARDS) -> DataFrame:
     """The shard of each taken block: ``source_key, block, round, shard``.
 
-    ``blocks`` has a row for each time that a block is taken.  Their random
-    order is numbered in stretches, so that no task holds all of them.
+    ``blocks`` has a row for each time that a block is taken.  The blocks of a
+    source, of which there is a fixed number, are permuted and dealt to the
+    shards in turn, as many as each one's quota.
     """
-    stretch = F.shiftrightunsigned("o", 56)
-    drawn = keep(blocks.select("source_key", "block", "round", _order("draw", "source_key", "block", "round").alias("o"))
-                 .withColumn("stretch", stretch))
-    running = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    before = (drawn.groupBy("stretch").agg(F.count("*").alias("n"))
-              .select("stretch", F.coalesce(F.sum("n").over(running), F.lit(0)).alias("before"),
-                      F.sum("n").over(Window.partitionBy()).alias("all")))
-    number = F.row_number().over(Window.partitionBy("stretch").orderBy("o", "source_key", "block", "round")) - 1
-    return (drawn.join(F.broadcast(before), "stretch")  # at most 256 rows
-            .select("source_key", "block", "round",
-                    F.floor((F.col("before") + number) * shards / F.col("all")).cast("int").alias("shard")))
+    quotas = shard_quotas(blocks.groupBy("source_key").agg(F.count("*").alias("quota")), shards)
+    before = Window.partitionBy("source_key").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.coalesce(F.sum("quota").over(before), F.lit(0))
+    dealt = (quotas.withColumn("first", first).filter("quota > 0")
+             .select("source_key", "shard", F.explode(F.sequence(F.col("first") + 1, F.col("first") + F.col("quota"))).alias("place")))
+    permuted = Window.partitionBy("source_key").orderBy(_order("draw", "source_key", "block", "round"), "block", "round")
+    return (blocks.select("source_key", "block", "round", F.row_number().over(permuted).cast("long").alias("place"))
+            .join(dealt, ["source_key", "place"]).select("source_key", "block", "round", "shard"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
@@ -138,15 +187,17 @@ def mixed_corpus(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     taken = (mix_sources(docs, shards=shards).filter(F.size("copies") > 0).dropDuplicates(["doc_id"])
              .select(F.col("doc_id").alias("taken_id"), F.col("size").alias("all_words"), "copies"))
     own = [c for c in docs.columns if c.lower() not in ("shard", "place")]
-    words = F.split(F.ltrim("text", F.lit(" \t\n\x0b\f\r")), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    text = F.when(F.col("copy.words") == F.col("all_words"), F.col("text")).otherwise(
+    words = F.split(F.ltrim("doc.text", F.lit(" \t\n\x0b\f\r")), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    text = F.when(F.col("copy.words") == F.col("all_words"), F.col("doc.text")).otherwise(
         F.array_join(F.slice(words, 1, F.col("copy.words").cast("int")), ""))
     mixed = (docs.select(F.struct(*own).alias("doc")).join(taken, F.col("doc.doc_id") == F.col("taken_id"))
-             .select("doc.*", "all_words", F.explode("copies").alias("copy")).withColumn("text", text))
-    if "n_chars" in own:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return (mixed.withColumn("shard", F.col("copy.shard")).withColumn("place", _order("place", "doc_id", "copy.round"))
-            .select(*own, "shard", "place").sortWithinPartitions("shard", "place"))
+             .select("doc", "all_words", F.explode("copies").alias("copy")).withColumn("new", text))
+    columns = [F.col("new").alias(c) if c == "text" else F.length("new").cast(docs.schema[c].dataType).alias(c)
+               if c == "n_chars" else F.col("doc")[c].alias(c) for c in own]
+    # The columns of the documents stay in their struct up to here, so none of their names can clash.
+    return (mixed.select(*columns, F.col("copy.shard").alias("shard"),
+                         F.xxhash64(F.lit("place"), "doc.doc_id", "copy.round").alias("place"))
+            .sortWithinPartitions("shard", "place"))
 
 
 def document_mix(spark: SparkSession, location: str) -> DataFrame:

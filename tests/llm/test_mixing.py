@@ -71,3 +71,24 @@ def test_mixed_corpus_holds_what_was_taken(spark):
     hot = sum(c["hot"] for c in by_shard.values()) / sum(sums)
     assert all(abs(c["hot"] / sum(c.values()) - hot) < 0.15 for c in by_shard.values())
     assert MX.mixed_corpus(docs.limit(0)).count() == MX.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_quotas_are_split_exactly_and_fairly(spark):
+    quotas = {"=a": 4096, "=b": 1000, "": 37, "=c": 1}
+    rows = MX.shard_quotas(spark.createDataFrame(list(quotas.items()), "source_key string, quota long"), 64).collect()
+    assert len(rows) == 4 * 64 and {r.shard for r in rows} == set(range(64))
+    for source, quota in quotas.items():
+        assert sum(r.quota for r in rows if r.source_key == source) == quota
+    sizes = [sum(r.quota for r in rows if r.shard == s) for s in range(64)]
+    assert sum(sizes) == sum(quotas.values()) and max(sizes) - min(sizes) <= 1
+    # The draws vary as those of a random sample: the variance of a shard's share of b.
+    share, size = quotas["=b"] / sum(quotas.values()), sum(sizes) / 64
+    spread = sum((r.quota - size * share) ** 2 for r in rows if r.source_key == "=b") / 64
+    assert 0.5 < spread / (size * share * (1 - share) * 63 / 64) < 1.6
+
+
+def test_columns_with_clashing_names_stay(documents):
+    docs = documents([(i, "one two three " * (i + 1)) for i in range(20)])
+    docs = docs.withColumns({c: F.lit("clash") for c in ("copy", "all_words", "copies", "new", "doc", "taken_id", "round")})
+    rows = MX.mixed_corpus(docs).collect()
+    assert rows and all(r["copy"] == r.all_words == r.copies == r.new == r.doc == r.taken_id == r["round"] == "clash" for r in rows)
