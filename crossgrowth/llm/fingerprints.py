@@ -4,16 +4,18 @@ A fingerprint has 64 bits: bit *i* is the majority vote of bit *i* over the
 XXH64 hashes of the document's word shingles.  Documents whose fingerprints
 differ in few bits are near duplicates.
 
-Neighbours are found without comparing pairs.  The fingerprint is cut into
-segments; for each segment the small Hamming ball around its value (the values
-up to half the allowed distance away) is enumerated while the other segments
-are held, or changed within what is left of that half.  Every ball value is an
-index entry.  Two fingerprints within the allowed distance always meet at an
-entry half-way between them, so one look-up of equal entries finds them all.
-An entry can only be reached by the few fingerprints of its own ball, which
-bounds every look-up however many copies a document has.  Fingerprints that
-meet are linked to the entry's first one after their complete distance is
-checked, and links are closed to groups.
+Neighbours are found without comparing pairs.  Fingerprints are cut into two
+segments, and each segment has a table of the values it takes.  Of the bits in
+which two near duplicates differ, one segment holds at most half, so one of them
+finds the other in that segment's table by looking up all values of a small
+Hamming ball around its own.  Matches are verified on their complete distance.
+
+A segment value that very many fingerprints share would make every look-up
+there return them all.  Fingerprints that meet at such a value are indexed by
+their whole value instead, with balls of half the allowed distance: two of them
+always meet at an entry half-way between them, and are linked to the entry's
+first one.  An entry can only be reached by the few fingerprints of its ball,
+however many copies a document has.  Links are closed to groups.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crossgrowth.llm.tables import keep, read_table
@@ -31,8 +33,9 @@ from crossgrowth.operators.graph import connected_components
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
-SEGMENTS = 4
 HASH_SEED = 42
+#: Fingerprints with the same segment value from which their whole values are looked up.
+CROWDED = 64
 #: Shingle hashes whose bits are counted at a time.
 BLOCK = 1 << 15
 
@@ -57,26 +60,46 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(votes * 2 > n).view(">i8")[0])
 
 
-def ball_masks(radius: int, segments: int = SEGMENTS) -> list[int]:
-    """Signed masks that flip up to ``radius`` bits, listed segment by segment."""
-    width = 64 // segments
-    order = [bit for s in range(segments) for bit in range(s * width, (s + 1) * width)]
-    masks = [0]
-    for r in range(1, radius + 1):
-        masks += [sum(1 << b for b in bits) for bits in combinations(order, r)]
+def ball_masks(radius: int, low: int = 0, high: int = 64) -> list[int]:
+    """Signed masks that flip up to ``radius`` of the bits from ``low`` up to ``high``."""
+    masks = [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(low, high), r)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, crowded: int = CROWDED) -> DataFrame:
     """Links ``src, dst`` that connect all fingerprints within ``max_distance`` bits.
 
     ``prints`` has distinct fingerprints ``fp`` and an id ``rep`` for each.
+    """
+    if not 0 <= max_distance <= 4:
+        raise ValueError("balls are enumerated for distances of 0 to 4 bits")
+    # If the first segment holds more than its share of the differing bits, the second holds the rest.
+    near = max(max_distance - 1, 0) // 2
+    upper, lower = ball_masks(near, 32, 64), ball_masks(max_distance - near - 1 if max_distance else 0, 0, 32)
+    values = [F.col("fp").bitwiseAND(F.lit(-1 << 32)), F.col("fp").bitwiseAND(F.lit((1 << 32) - 1))]
+
+    def entry(segment: int, mask: int) -> Column:
+        return F.struct(F.lit(segment).alias("segment"), values[segment].bitwiseXOR(F.lit(mask)).alias("value"))
+
+    table = prints.select("rep", "fp", F.inline(F.array(entry(0, 0), entry(1, 0))))
+    sizes = table.groupBy("segment", "value").agg(F.count("*").alias("n"))
+    lookups = prints.select("rep", "fp", F.inline(F.array(*[entry(0, m) for m in upper], *[entry(1, m) for m in lower])))
+    met = keep(lookups.join(sizes, ["segment", "value"]))
+    others = table.select("segment", "value", F.col("rep").alias("to"), F.col("fp").alias("to_fp"))
+    found = (met.filter(F.col("n") <= crowded).join(others, ["segment", "value"])
+             .filter((F.col("rep") != F.col("to")) & (F.bit_count(F.col("fp").bitwiseXOR(F.col("to_fp"))) <= max_distance)))
+    rest = met.filter(F.col("n") > crowded).select("rep", "fp").distinct()
+    return (found.select(F.col("rep").alias("src"), F.col("to").alias("dst"))
+            .union(_links_half_way(rest, max_distance)).distinct())
+
+
+def _links_half_way(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Links of fingerprints by entries half-way between them.
+
     One side of a pair may lie up to half the distance, rounded up, from the
     entry where both meet, the other up to half, rounded down; the entry's
     first fingerprint of the nearer kind is linked to all others.
     """
-    if not 0 <= max_distance <= 4:
-        raise ValueError("balls are enumerated for distances of 0 to 4 bits")
     near = max_distance // 2
     entries = (prints.select("rep", "fp", F.explode(F.array(*map(F.lit, ball_masks(max_distance - near)))).alias("m"))
                .select("rep", "fp", F.col("fp").bitwiseXOR(F.col("m")).alias("entry"),
@@ -85,7 +108,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     return (entries.select("rep", "fp", F.first("rep").over(w).alias("to"), F.first("fp").over(w).alias("to_fp"))
             .filter((F.col("rep") != F.col("to"))
                     & (F.bit_count(F.col("fp").bitwiseXOR(F.col("to_fp"))) <= max_distance))
-            .select(F.col("rep").alias("src"), F.col("to").alias("dst")).distinct())
+            .select(F.col("rep").alias("src"), F.col("to").alias("dst")))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE,

@@ -59,8 +59,9 @@ def test_groups_match_all_pairs(documents):
     assert got == {i: (f"{prints[i]:016x}", groups[i]) for i in prints}
 
 
-@pytest.mark.parametrize("distance", [0, 1, 2, 3])
-def test_links_connect_all_close_fingerprints(spark, distance):
+@pytest.mark.parametrize("crowded", [64, 3])
+@pytest.mark.parametrize("distance", [0, 1, 2, 3, 4])
+def test_links_connect_all_close_fingerprints(spark, distance, crowded):
     rng = random.Random(distance)
     prints = {}
     for i in range(120):
@@ -70,7 +71,7 @@ def test_links_connect_all_close_fingerprints(spark, distance):
         if near not in prints.values():
             prints[i] = near
     df = spark.createDataFrame([(i, p - (1 << 64) if p >> 63 else p) for i, p in prints.items()], "rep long, fp long")
-    links = [(r.src, r.dst) for r in FP.fingerprint_links(df, distance).collect()]
+    links = [(r.src, r.dst) for r in FP.fingerprint_links(df, distance, crowded).collect()]
     assert all((prints[a] ^ prints[b]).bit_count() <= distance for a, b in links)
     root = {i: i for i in prints}
 
