@@ -19,8 +19,8 @@ WINDOW_WORDS = 10
 BROADCAST_WINDOWS = 250_000
 #: Most parts of a benchmark that documents are looked up in, one after the other.
 MOST_PARTS = 4
-#: Words of a stretch of a document.
-STRETCH = 512
+#: Words of a stretch of a document; every window is hashed beside the words of its stretch.
+STRETCH = 64
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -61,31 +61,31 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     words = docs.select("doc_id", F.explode(F.array(words_of(F.col("text")))).alias("words"))
     firsts = F.sequence(F.lit(0), F.size("words"), F.lit(STRETCH))
     # A stretch goes on for as long as a window that starts in it.
-    stretches = words.select("doc_id", F.size("words").alias("n_words"), F.explode(F.transform(firsts, lambda first: F.struct(
-        first.alias("first"), F.slice("words", first + 1, F.lit(STRETCH + window - 1)).alias("words")))).alias("s"))
+    stretches = words.select("doc_id", F.size("words").alias("n_words"), F.inline(F.transform(firsts, lambda first: F.struct(
+        first.alias("first"), F.slice("words", first + 1, F.lit(STRETCH + window - 1)).alias("part")))))
 
     def places(length: int) -> Column:
-        """The windows of one length that start in a stretch."""
-        last = F.least(F.size("s.words") - length + 1, F.lit(STRETCH))
+        """Where the windows of one length start in a stretch."""
+        last = F.least(F.size("part") - length + 1, F.lit(STRETCH))
         starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.struct(
-            (F.col("s.first") + i).alias("at"), F.slice("s.words", i, F.lit(length)).alias("gram")))
+        return F.transform(starts, lambda i: F.struct(i.alias("i"), F.lit(length).alias("len")))
 
     # Place 0 stands for the document itself, which so keeps a row without any hit.
-    itself = F.when(F.col("s.first") == 0, F.array(F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("gram"))))
-    none = F.array().cast("array<struct<at: int, gram: array<string>>>")
-    looked_up = (stretches.select("doc_id", "n_words", F.explode(F.concat(
-        F.coalesce(itself, none), *map(places, sorted(sizes)))).alias("w"))
-        .select("doc_id", "n_words", "w.at", "w.gram", F.xxhash64("w.gram").alias("hash")))
+    itself = F.when(F.col("first") == 0, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("len")))).otherwise(
+        F.array().cast("array<struct<i: int, len: int>>"))
+    gram = F.slice("part", F.greatest("w.i", F.lit(1)), F.col("w.len"))
+    looked_up = (stretches.select("*", F.explode(F.concat(itself, *map(places, sorted(sizes)))).alias("w"))
+                 .select("doc_id", "n_words", "part", "w", F.when(F.col("w.i") > 0, F.col("first") + F.col("w.i")).otherwise(0)
+                         .alias("at"), F.xxhash64(gram).alias("hash")))
     found = None
     small = parts <= MOST_PARTS
     for part in range(parts if small else 1):
         known = windows.select(F.col("hash").alias("key"), F.col("gram").alias("item_gram"), "items")
         known = F.broadcast(known.filter(F.pmod("key", F.lit(parts)) == part)) if small else known
-        hits = (looked_up.join(known, (F.col("hash") == F.col("key")) & (F.col("gram") == F.col("item_gram")), "left")
+        hits = (looked_up.join(known, (F.col("hash") == F.col("key")) & (gram == F.col("item_gram")), "left")
                 .filter((F.col("at") == 0) | F.col("item_gram").isNotNull())
                 .select("doc_id", "n_words", "items",
-                        F.when(F.col("at") > 0, F.sequence("at", F.col("at") + F.size("gram") - 1)).alias("hit")))
+                        F.when(F.col("at") > 0, F.sequence("at", F.col("at") + F.col("w.len") - 1)).alias("hit")))
         found = hits if found is None else found.union(hits)
     return (found.groupBy("doc_id").agg(
         F.max("n_words").cast("long").alias("n_words"),
