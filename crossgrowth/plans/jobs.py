@@ -357,6 +357,11 @@ def rep_cross_sell_summary(spark: SparkSession, location: str, config: ReportCon
     return RE.rep_cross_sell_summary(plan(spark, location, config, as_of).report)
 
 
+def rep_growth_drivers(spark: SparkSession, location: str, config: ReportConfig | None = None, as_of=None) -> DataFrame:
+    """The fewest accounts that make up most of each growing rep's growth."""
+    return TR.rep_growth_drivers(plan(spark, location, config, as_of).eligible)
+
+
 # Accounts and outlook ------------------------------------------------------------
 
 def match_unclustered_accounts(spark: SparkSession, location: str) -> DataFrame:

@@ -20,6 +20,7 @@ from crossgrowth.operators import trends as TR
 from crossgrowth.plans import jobs, maintenance
 from crossgrowth.plans import report as RE
 from crossgrowth.sources import loaders
+from crossgrowth.streaming import alerts
 from crossgrowth.streaming import jobs as stream_jobs
 
 P = jobs.sql_parameters()
@@ -53,6 +54,9 @@ CASES = {
     "rep_growth_by_account_change": (jobs.rep_growth_by_account_change,
                                      TR.REP_GROWTH_BY_ACCOUNT_CHANGE_SQL.format(**P)),
     "rep_qualification_settled": (jobs.rep_qualification_settled, TR.REP_QUALIFICATION_SETTLED_SQL.format(**P)),
+    "rep_growth_drivers": (jobs.rep_growth_drivers, TR.REP_GROWTH_DRIVERS_SQL.format(**P)),
+    "streaming_qualification_alerts": (alerts.streaming_qualification_alerts_job,
+                                       alerts.STREAMING_QUALIFICATION_ALERTS_SQL.format(**P)),
     "match_unclustered_accounts": (jobs.match_unclustered_accounts, AC.MATCH_UNCLUSTERED_ACCOUNTS_SQL),
     "rep_account_periods": (jobs.rep_account_periods, AC.REP_ACCOUNT_PERIODS_SQL),
     "unusual_sales_weeks": (jobs.unusual_sales_weeks, OU.UNUSUAL_SALES_WEEKS_SQL),
