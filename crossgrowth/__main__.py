@@ -16,12 +16,13 @@ from crossgrowth.config import as_date
 
 
 def _jobs() -> dict:
-    from crossgrowth.plans import jobs, maintenance, weekly
+    from crossgrowth.plans import followup, jobs, maintenance, refresh, weekly
     from crossgrowth.sources import loaders
+    from crossgrowth.streaming import alerts
     from crossgrowth.streaming import jobs as stream_jobs
 
     found = {}
-    for module in (jobs, maintenance, weekly, loaders, stream_jobs):
+    for module in (jobs, followup, maintenance, refresh, weekly, loaders, stream_jobs, alerts):
         for name, fn in vars(module).items():
             if not inspect.isfunction(fn) or fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
