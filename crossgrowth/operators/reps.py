@@ -67,9 +67,11 @@ def _reps_of(lookup: DataFrame, keys: dict[str, str], rep_id: str, name: str, pr
     """
     entry = F.struct(F.upper(rep_id).alias("rep"), F.col(name).alias("name"), F.col(rep_id).alias("raw"))
     gathered = F.collect_set(entry) if dedupe else F.collect_list(entry)
-    named = [F.col(c).alias(prefix + c) for c in keys]
+    named = [F.col(f"key.{c}").alias(prefix + c) for c in keys]
     before = F.get("all", F.col("at") - 1)["rep"]
-    return (lookup.groupBy(*[F.col(source).alias(c) for c, source in keys.items()])
+    # Grouped by one struct, rows are shuffled once more for the join by its fields;
+    # adaptive execution can split a hot account only between two such shuffles.
+    return (lookup.groupBy(F.struct(*[F.col(source).alias(c) for c, source in keys.items()]).alias("key"))
             .agg(F.sort_array(gathered).alias("all"))
             .select("*", F.posexplode("all").alias("at", "e"))
             .select(*named, F.col("e.rep").alias(prefix + "rep"), F.col("e.name").alias(prefix + "name"),
