@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossgrowth import config as C
@@ -48,7 +48,7 @@ def market_summary(plan: ReportPlan) -> DataFrame:
                        "qualified", "own_ty", "own_ly", (F.col("own_ty") + F.col("shared_ty")).alias("total_ty"),
                        (F.col("own_ly") + F.col("shared_ly")).alias("total_ly"))
 
-    def own(year: str, unit: int) -> F.Column:
+    def own(year: str, unit: int) -> Column:
         return F.coalesce(F.max(F.when(F.col("unit") == unit, F.col(f"own_{year}"))), F.lit(0))
 
     counts = {"clusters": F.lit(0), "reps": F.lit(0), "qualified_reps": F.lit(0)}
