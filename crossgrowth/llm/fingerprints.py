@@ -84,9 +84,11 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, crowd
     table = prints.select("rep", "fp", F.inline(F.array(entry(0, 0), entry(1, 0))))
     sizes = table.groupBy("segment", "value").agg(F.count("*").alias("n"))
     lookups = prints.select("rep", "fp", F.inline(F.array(*[entry(0, m) for m in upper], *[entry(1, m) for m in lower])))
-    met = keep(lookups.join(sizes, ["segment", "value"]))
+    # Each fingerprint looks hundreds of values up, which the planner's size estimates do not see: without
+    # the hints it would take the look-ups for a small table and gather them on the driver.
+    met = keep(lookups.join(sizes.hint("merge"), ["segment", "value"]))
     others = table.select("segment", "value", F.col("rep").alias("to"), F.col("fp").alias("to_fp"))
-    found = (met.filter(F.col("n") <= crowded).join(others, ["segment", "value"])
+    found = (met.filter(F.col("n") <= crowded).join(others.hint("merge"), ["segment", "value"])
              .filter((F.col("rep") != F.col("to")) & (F.bit_count(F.col("fp").bitwiseXOR(F.col("to_fp"))) <= max_distance)))
     rest = met.filter(F.col("n") > crowded).select("rep", "fp").distinct()
     return (found.select(F.col("rep").alias("src"), F.col("to").alias("dst"))

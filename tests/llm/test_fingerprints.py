@@ -92,3 +92,14 @@ def test_one_document_of_each_group_stays(documents):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {3, 9}
     assert FP.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_lookups_are_not_gathered_on_the_driver(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(FP, "keep", lambda df: kept.append(df) or df)
+    prints = spark.range(5000).select(F.col("id").alias("rep"), F.xxhash64("id").alias("fp")).repartition(4, "fp")
+    links = FP.fingerprint_links(prints.groupBy("fp").agg(F.min("rep").alias("rep")))
+    links.collect()
+    kept[0].collect()
+    for df in (kept[0], links):
+        assert "BroadcastExchange" not in df._jdf.queryExecution().executedPlan().toString()
