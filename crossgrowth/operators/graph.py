@@ -7,8 +7,9 @@ several keys or ids is where the report's totals and lists disagree.
 Components are found with the alternating large-star / small-star algorithm
 (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014): each
 round is two aggregations and two joins over the edge list, and the number of
-rounds grows with the logarithm of the component size.  Every round's edges
-are checkpointed to the session's checkpoint folder, which cuts the lineage
+rounds grows with the logarithm of the component size.  The joins shuffle both
+sides, so that no round leaves a table on the driver.  Every round's edges are
+checkpointed to the session's checkpoint folder, which cuts the lineage
 and lets a lost executor's work be re-read instead of recomputed.
 """
 
@@ -29,13 +30,13 @@ def _large_star(e: DataFrame) -> DataFrame:
     sym = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v")))
     m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = sym.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("x"), F.col("m").alias("y"))
+    out = sym.join(m.hint("merge"), "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("x"), F.col("m").alias("y"))
     return _canonical(out, "x", "y")
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     m = e.groupBy("b").agg(F.min("a").alias("m"))
-    to_m = e.join(m, "b").select(F.col("a").alias("x"), F.col("m").alias("y"))
+    to_m = e.join(m.hint("merge"), "b").select(F.col("a").alias("x"), F.col("m").alias("y"))
     self_m = m.select(F.col("b").alias("x"), F.col("m").alias("y"))
     return _canonical(to_m.unionByName(self_m), "x", "y")
 
@@ -56,7 +57,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         # Both edge sets are distinct, so they are equal when their sizes
         # match and no new edge is missing from the old set.
         m = nxt.count()
-        same = m == n and nxt.join(e, ["a", "b"], "left_anti").limit(1).count() == 0
+        same = m == n and nxt.join(e.hint("merge"), ["a", "b"], "left_anti").limit(1).count() == 0
         e, n = nxt, m
         if same:
             break

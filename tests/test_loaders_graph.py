@@ -7,8 +7,10 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import calendars, frame
+from crossgrowth.operators import graph
 from crossgrowth.operators.graph import cluster_key_id_components, connected_components
 from crossgrowth.sources import loaders
 from crossgrowth.sources.tables import SchemaMismatch, conform
@@ -124,3 +126,10 @@ def test_key_id_groups_count_keys_and_ids(spark):
     got = {r["cluster_key"]: (r["group_key"], r["group_keys"], r["group_ids"])
            for r in cluster_key_id_components(sales, mapping).collect()}
     assert got == {1: (1, 3, 2), 2: (1, 3, 2), 4: (1, 3, 2), 3: (3, 1, 0), 5: (5, 1, 1)}
+
+
+def test_component_rounds_leave_no_table_on_the_driver(spark):
+    edges = spark.range(1, 200).select((F.col("id") - 1).alias("a"), F.col("id").alias("b"))
+    for stars in (graph._large_star(edges), graph._small_star(edges)):
+        stars.collect()
+        assert "BroadcastExchange" not in stars._jdf.queryExecution().executedPlan().toString()
