@@ -15,8 +15,11 @@ one, start a new store.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +54,34 @@ def _with_feeds(inputs: Inputs, change) -> Inputs:
         name: change(inputs[name]) for name in ("cluster_week_sale", "rep_dashboard")})
 
 
+@contextmanager
+def comparison_rows(inputs: Inputs, config: ReportConfig) -> Iterator[Inputs]:
+    """The inputs with only those rows of both feeds that fall in the comparison weeks.
+
+    A report reads the feeds several times, and a refresh makes two.  The few weeks
+    that they compare are therefore kept on the executors' disks until the end.
+    """
+    window, week = RE.ReportPlan(inputs, config).window, F.col("week_id")
+    sales, reps = inputs.cluster_sales, inputs.rep_sales
+    # Dashboard rows also count by their own year and week number, which can disagree with the calendar's.
+    by_key = FI.yoy_week_window_by_key(reps.filter(~window.contains(week)), window)
+    kept = {"cluster_week_sale": sales.filter(window.contains(week)).persist(StorageLevel.DISK_ONLY),
+            "rep_dashboard": reps.filter(window.contains(week)).union(by_key).persist(StorageLevel.DISK_ONLY)}
+    try:
+        for rows in kept.values():
+            rows.count()  # keeps them now; scans that run side by side would each read the feed
+        yield Inputs(inputs.spark, inputs.location, inputs._frames | kept)
+    finally:
+        for rows in kept.values():
+            rows.unpersist()
+
+
+def latest_load(inputs: Inputs) -> int | None:
+    """The latest load stamp of both feeds, in microseconds."""
+    return (inputs.cluster_sales.select("loaded_at").union(inputs.rep_sales.select("loaded_at"))
+            .agg(F.unix_micros(F.max("loaded_at"))).first()[0])
+
+
 def _log(spark: SparkSession, store: str) -> list[tuple[int, int]]:
     """Committed versions, with the load stamp in microseconds up to which each is; one row for each refresh."""
     found = _read(spark, f"{store}/log", _LOG)
@@ -116,13 +147,15 @@ def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.filter(~same).select(*ROW_KEYS, change.alias("change"), *VALUES, *[f"old_{c}" for c in VALUES])
 
 
-def refresh_report(inputs: Inputs, config: ReportConfig, store: str) -> DataFrame:
-    """Bring the stored report up to date with all loads since its last version; returns what changed."""
+def refresh_report(inputs: Inputs, config: ReportConfig, store: str, newest: int | None = None) -> DataFrame:
+    """Bring the stored report up to date with all loads since its last version; returns what changed.
+
+    ``newest`` is the latest load stamp, if ``inputs`` are only the :func:`comparison_rows`.
+    """
     spark = inputs.spark
     version, since = _log(spark, store)[-1]
     stored = stored_report(spark, store)
-    newest = (inputs.cluster_sales.select("loaded_at").union(inputs.rep_sales.select("loaded_at"))
-              .agg(F.unix_micros(F.max("loaded_at"))).first()[0])
+    newest = latest_load(inputs) if newest is None else newest
     if newest is None or newest <= since:
         return report_changes(stored.limit(0), stored.limit(0))
     seen = _with_feeds(inputs, lambda feed: feed.filter(_until(newest)))
@@ -148,6 +181,10 @@ def report_refresh_after_load_job(spark: SparkSession, location: str, store: str
     """
     inputs, config = Inputs(spark, location), config or jobs.DEFAULT_CONFIG
     store = store or run_folder(spark, "stored_report")
-    if not _log(spark, store):
-        start_report_store(inputs, config, store, cutoff or default_cutoff(config.resolved_as_of()))
-    return refresh_report(inputs, config, store)
+    newest, log = latest_load(inputs), _log(spark, store)  # before any row is kept, so that no load is missed
+    if log and (newest is None or newest <= log[-1][1]):
+        return refresh_report(inputs, config, store, newest)  # which has nothing to compare
+    with comparison_rows(inputs, config) as compared:
+        if not log:
+            start_report_store(compared, config, store, cutoff or default_cutoff(config.resolved_as_of()))
+        return refresh_report(compared, config, store, newest)
